@@ -61,14 +61,16 @@ def gold_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_report(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per key in the replaced months: old and new counts and the kind of change."""
     key = ["company_clean", "capability_domain", "year_month"]
-    months = new.select("year_month").distinct()
-    old_in = old.join(months, old["year_month"].eqNullSafe(months["year_month"]), "left_semi")
-    o = old_in.select(*key, F.col("job_count").alias("old_job_count"))
-    n = new.select(*key, F.col("job_count").alias("new_job_count"))
-    cond = [o[k].eqNullSafe(n[k]) for k in key]
+    months = new.select(F.col("year_month").alias("_month")).distinct()
+    old_in = old.join(months, old["year_month"].eqNullSafe(months["_month"]), "left_semi")
+    o = old_in.select(*[F.col(k).alias(f"o_{k}") for k in key],
+                      F.col("job_count").alias("old_job_count"))
+    n = new.select(*[F.col(k).alias(f"n_{k}") for k in key],
+                   F.col("job_count").alias("new_job_count"))
+    cond = [F.col(f"o_{k}").eqNullSafe(F.col(f"n_{k}")) for k in key]
     joined = o.join(n, cond, "full_outer")
     out = joined.select(
-        *[F.coalesce(o[k], n[k]).alias(k) for k in key],
+        *[F.coalesce(F.col(f"o_{k}"), F.col(f"n_{k}")).alias(k) for k in key],
         "old_job_count", "new_job_count")
     kind = (F.when(F.col("old_job_count").isNull(), "added")
             .when(F.col("new_job_count").isNull(), "removed")

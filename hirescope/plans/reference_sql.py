@@ -7,8 +7,15 @@ plain substring tests written out by hand rather than the rule tables, so a
 mistake in one cannot hide in both. Tests compare the queries with them.
 """
 
-# Silver as the first refine run produces it (processed_at left out).
-SILVER_SQL = r"""
+def silver_sql(source: str = "bronze_postings", after: str = "TIMESTAMP '2000-01-01 00:00:00'",
+               extra: str = "") -> str:
+    """One refine run over ``source`` rows loaded after ``after`` (processed_at left out);
+    ``extra`` lists added Bronze columns to carry, each followed by a comma."""
+    return SILVER_TEMPLATE.replace("{source}", source).replace("{after}", after).replace(
+        "{extra}", extra)
+
+
+SILVER_TEMPLATE = r"""
 WITH ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY job_id
@@ -17,15 +24,15 @@ WITH ranked AS (
              salary_min NULLS FIRST, salary_max NULLS FIRST, contract_type NULLS FIRST,
              contract_time NULLS FIRST, category NULLS FIRST, created NULLS FIRST,
              redirect_url NULLS FIRST) AS rn
-  FROM bronze_postings
-  WHERE extracted_at > TIMESTAMP '2000-01-01 00:00:00'
+  FROM {source}
+  WHERE extracted_at > {after}
 ), kept AS (
   SELECT * EXCLUDE (rn), lower(job_title) AS t FROM ranked
   WHERE rn = 1 AND job_title IS NOT NULL AND length(job_title) > 3
 )
 SELECT company_name_searched, job_id, job_title, company, location, description,
        salary_min, salary_max, contract_type, contract_time, category, created,
-       redirect_url, extracted_at,
+       redirect_url, extracted_at, {extra}
        t AS title_clean,
        trim(regexp_replace(lower(company_name_searched),
             '\s+(inc|ltd|llc|corp|corporation)\.?$', ''), ' ') AS company_clean,
@@ -72,6 +79,10 @@ SELECT company_name_searched, job_id, job_title, company, location, description,
 FROM kept
 """
 
+
+# Silver as the first refine run over stored Bronze produces it.
+SILVER_SQL = silver_sql()
+
 # Gold rows computed from Silver.
 GOLD_SQL = f"""
 WITH silver AS ({SILVER_SQL}),
@@ -328,3 +339,390 @@ LEFT JOIN landed l ON l.run_id = g.run_id AND l.company_name_searched = g.compan
 WHERE NOT EXISTS (SELECT 1 FROM yielded y WHERE y.run_id = g.run_id
                   AND y.company_name_searched = g.company_name_searched)
 """
+
+
+# ---- Silver ------------------------------------------------------------------
+
+def over_silver(select: str) -> str:
+    """A query over the first Silver run, which it sees as ``silver``."""
+    return f"WITH silver AS ({SILVER_SQL}) {select}"
+
+
+SILVER_HIGH_WATER_MARK_SQL = over_silver("""
+SELECT coalesce(max(extracted_at), TIMESTAMP '2000-01-01 00:00:00') AS mark FROM silver""")
+
+MISSED_LATE_ROWS_SQL = over_silver("""
+SELECT * FROM bronze_increment
+WHERE extracted_at <= (SELECT coalesce(max(extracted_at), TIMESTAMP '2000-01-01') FROM silver)""")
+
+REFINE_RECONCILIATION_SQL = r"""
+WITH b AS (SELECT * FROM bronze_postings WHERE extracted_at > TIMESTAMP '2000-01-01'),
+ranked AS (
+  SELECT job_title, row_number() OVER (
+    PARTITION BY job_id
+    ORDER BY extracted_at, company_name_searched NULLS FIRST, job_title NULLS FIRST,
+             company NULLS FIRST, location NULLS FIRST, description NULLS FIRST,
+             salary_min NULLS FIRST, salary_max NULLS FIRST, contract_type NULLS FIRST,
+             contract_time NULLS FIRST, category NULLS FIRST, created NULLS FIRST,
+             redirect_url NULLS FIRST) AS rn
+  FROM b
+), fates AS (
+  SELECT CASE WHEN rn > 1 THEN 'duplicate'
+              WHEN job_title IS NULL OR length(job_title) <= 3 THEN 'rejected_title'
+              ELSE 'loaded' END AS fate FROM ranked
+)
+SELECT f.fate, CAST(count(x.fate) AS BIGINT) AS row_count
+FROM (VALUES ('loaded'), ('duplicate'), ('rejected_title')) f(fate)
+LEFT JOIN fates x ON x.fate = f.fate GROUP BY f.fate
+"""
+
+CLASSIFY_TITLES_SQL = f"""
+WITH bronze_postings AS (
+  SELECT DISTINCT NULL::VARCHAR AS company_name_searched, job_title AS job_id, job_title,
+         NULL::VARCHAR AS company, NULL::VARCHAR AS location, NULL::VARCHAR AS description,
+         NULL::DOUBLE AS salary_min, NULL::DOUBLE AS salary_max,
+         NULL::VARCHAR AS contract_type, NULL::VARCHAR AS contract_time,
+         NULL::VARCHAR AS category, NULL::TIMESTAMP AS created, NULL::VARCHAR AS redirect_url,
+         TIMESTAMP '2020-01-01' AS extracted_at
+  FROM bronze_postings WHERE job_title IS NOT NULL
+), s AS ({SILVER_SQL})
+SELECT job_title, title_clean, seniority, capability_domain FROM s
+"""
+
+DOMAIN_BREAKDOWN_SQL = over_silver("""
+SELECT capability_domain, CAST(count(*) AS BIGINT) AS postings FROM silver
+GROUP BY capability_domain ORDER BY postings DESC, capability_domain""")
+
+UNCLASSIFIED_TITLES_SQL = over_silver("""
+SELECT title_clean, CAST(count(*) AS BIGINT) AS postings,
+       CAST(count(DISTINCT company_clean) AS BIGINT) AS employers
+FROM silver WHERE capability_domain = 'other' GROUP BY title_clean
+ORDER BY postings DESC, title_clean""")
+
+AMBIGUOUS_TITLES_SQL = over_silver(r"""
+, labelled AS (
+  SELECT title_clean, any_value(capability_domain) AS assigned_domain,
+         CAST(count(*) AS BIGINT) AS postings,
+         list_filter([
+           CASE WHEN contains(title_clean, 'machine learning') OR contains(title_clean, 'ml engineer')
+                  OR contains(title_clean, 'ai') OR contains(title_clean, 'deep learning')
+                  OR contains(title_clean, 'etl') OR contains(title_clean, 'analytics')
+                  OR contains(title_clean, 'business intelligence')
+                  OR contains(title_clean, 'data') THEN 'data_ai' END,
+           CASE WHEN contains(title_clean, 'cloud') OR contains(title_clean, 'devops')
+                  OR contains(title_clean, 'site reliability') OR contains(title_clean, 'sre')
+                  OR contains(title_clean, 'infrastructure') OR contains(title_clean, 'platform')
+                  THEN 'cloud_infra' END,
+           CASE WHEN contains(title_clean, 'security') OR contains(title_clean, 'cyber')
+                  OR contains(title_clean, 'soc') OR contains(title_clean, 'threat')
+                  OR contains(title_clean, 'vulnerability') OR contains(title_clean, 'iam')
+                  OR contains(title_clean, 'pentests') THEN 'security' END,
+           CASE WHEN contains(title_clean, 'network') OR contains(title_clean, 'telecom')
+                  OR contains(title_clean, '5g') OR contains(title_clean, 'csp')
+                  OR contains(title_clean, 'routing') OR contains(title_clean, 'switching')
+                  OR contains(title_clean, 'communications') THEN 'networking' END,
+           CASE WHEN contains(title_clean, 'sales') OR contains(title_clean, 'solutions architect')
+                  OR contains(title_clean, 'account') OR contains(title_clean, 'product owner')
+                  OR contains(title_clean, ' manager') OR contains(title_clean, 'business development')
+                  OR contains(title_clean, 'ventes') THEN 'gtm' END,
+           CASE WHEN contains(title_clean, 'engineer') OR contains(title_clean, 'developer')
+                  OR contains(title_clean, 'software') OR contains(title_clean, 'programmer')
+                  OR contains(title_clean, 'architect') OR contains(title_clean, 'qa')
+                  OR contains(title_clean, 'test') OR contains(title_clean, 'backend')
+                  OR contains(title_clean, 'frontend') OR contains(title_clean, 'technical')
+                  OR contains(title_clean, 'implementation') OR contains(title_clean, 'deployment')
+                  OR contains(title_clean, 'migration') THEN 'engineering' END,
+           CASE WHEN contains(title_clean, 'support') OR contains(title_clean, 'service delivery')
+                  OR contains(title_clean, 'field service') OR contains(title_clean, 'technician')
+                  THEN 'support_services' END], lambda x: x IS NOT NULL) AS matching_domains
+  FROM silver GROUP BY title_clean
+)
+SELECT title_clean, assigned_domain, matching_domains, postings FROM labelled
+WHERE len(matching_domains) >= 2""").replace(") , labelled", "), labelled")
+
+
+def _ww(keywords):
+    parts = []
+    for kw in keywords:
+        before = "" if kw.startswith(" ") else r"(^|[^\pL\pN])"
+        parts.append(before + r"\Q" + kw + r"\E($|[^\pL\pN])")
+    return "regexp_matches(title_clean, '" + "|".join(parts) + "')"
+
+
+RULE_CHANGE_IMPACT_SQL = over_silver(f"""
+SELECT capability_domain AS old_domain,
+  CASE WHEN {_ww(['machine learning', 'ml engineer', 'ai', 'deep learning'])} THEN 'data_ai'
+       WHEN {_ww(['data engineer', 'etl', 'analytics', 'business intelligence', 'data'])}
+         THEN 'data_ai'
+       WHEN {_ww(['cloud', 'devops', 'site reliability', 'sre', 'infrastructure', 'platform'])}
+         THEN 'cloud_infra'
+       WHEN {_ww(['security', 'cyber', 'soc', 'threat', 'vulnerability', 'iam', 'pentests'])}
+         THEN 'security'
+       WHEN {_ww(['network', 'telecom', '5g', 'csp', 'routing', 'switching', 'communications'])}
+         THEN 'networking'
+       WHEN {_ww(['sales', 'solutions architect', 'account', 'product owner', ' manager',
+                  'business development', 'ventes', 'presales', 'product manager'])} THEN 'gtm'
+       WHEN {_ww(['engineer', 'developer', 'software', 'programmer', 'architect', 'qa', 'test',
+                  'backend', 'frontend', 'technical', 'implementation', 'deployment',
+                  'migration', 'platform', 'software engineer', 'platform engineer'])}
+         THEN 'engineering'
+       WHEN {_ww(['support', 'service delivery', 'field service', 'technician',
+                  'application,support'])} THEN 'support_services'
+       ELSE 'other' END AS new_domain,
+  CAST(count(*) AS BIGINT) AS postings
+FROM silver GROUP BY ALL""")
+
+SENIORITY_MIX_SQL = over_silver("""
+SELECT company_clean, year_month, seniority, CAST(count(*) AS BIGINT) AS postings,
+       count(*) / sum(count(*)) OVER (PARTITION BY company_clean, year_month) AS share
+FROM silver GROUP BY company_clean, year_month, seniority""")
+
+REMOTE_SHARE_SQL = over_silver("""
+SELECT company_clean, year_month, CAST(count(*) AS BIGINT) AS postings,
+       CAST(count(*) FILTER (WHERE is_remote) AS BIGINT) AS remote_postings,
+       count(*) FILTER (WHERE is_remote) / count(*) AS remote_share
+FROM silver GROUP BY ALL""")
+
+CITY_DEMAND_SQL = over_silver("""
+SELECT city, capability_domain, CAST(count(*) AS BIGINT) AS postings,
+       CAST(count(DISTINCT company_clean) AS BIGINT) AS employers
+FROM silver GROUP BY ALL""")
+
+DOMAIN_SENIORITY_MATRIX_SQL = over_silver("""
+SELECT capability_domain, seniority, CAST(count(*) AS BIGINT) AS postings,
+       CAST(count(*) FILTER (WHERE is_remote) AS BIGINT) AS remote_postings
+FROM silver GROUP BY ALL""")
+
+TECH_RATIO_BY_COMPANY_MONTH_SQL = over_silver("""
+SELECT company_clean, year_month, CAST(count(*) AS BIGINT) AS postings,
+       CAST(count(*) FILTER (WHERE capability_domain IN
+         ('engineering', 'data_ai', 'cloud_infra', 'security', 'networking')) AS BIGINT)
+         AS tech_postings,
+       count(*) FILTER (WHERE capability_domain IN
+         ('engineering', 'data_ai', 'cloud_infra', 'security', 'networking')) / count(*)
+         AS tech_ratio
+FROM silver GROUP BY ALL""")
+
+SALARY_BY_DOMAIN_SQL = over_silver("""
+, s AS (SELECT *, salary_min IS NOT NULL AND NOT isnan(salary_min) AND salary_max IS NOT NULL
+                 AND NOT isnan(salary_max) AS ok FROM silver)
+SELECT capability_domain, CAST(count(*) AS BIGINT) AS postings,
+       CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS with_salary,
+       avg(salary_min) FILTER (WHERE ok) AS avg_min, avg(salary_max) FILTER (WHERE ok) AS avg_max,
+       min(salary_min) FILTER (WHERE ok) AS lowest, max(salary_max) FILTER (WHERE ok) AS highest
+FROM s GROUP BY capability_domain""").replace(") , s AS", "), s AS")
+
+CONTRACT_MIX_SQL = over_silver("""
+SELECT company_clean, contract_type, contract_time, CAST(count(*) AS BIGINT) AS postings
+FROM silver GROUP BY ALL""")
+
+CATEGORY_DOMAIN_CROSSTAB_SQL = over_silver("""
+SELECT category, capability_domain, CAST(count(*) AS BIGINT) AS postings,
+       count(*) / sum(count(*)) OVER (PARTITION BY category) AS share_of_category
+FROM silver GROUP BY category, capability_domain""")
+
+LISTING_LATENCY_SQL = over_silver("""
+, l AS (SELECT capability_domain, strftime(extracted_at, '%Y-%m') AS load_month,
+               epoch_us(extracted_at) - epoch_us(created) AS lag_us
+        FROM silver WHERE created IS NOT NULL)
+SELECT capability_domain, load_month, CAST(count(*) AS BIGINT) AS postings,
+       avg(lag_us) / 86400000000.0 AS avg_lag_days, max(lag_us) / 86400000000.0 AS max_lag_days,
+       CAST(count(*) FILTER (WHERE lag_us < 0) AS BIGINT) AS negative_lag,
+       CAST(count(*) FILTER (WHERE lag_us > 90 * 86400000000) AS BIGINT) AS over_90_days
+FROM l GROUP BY ALL""").replace(") , l AS", "), l AS")
+
+EMPLOYER_MATCH_RATE_SQL = over_silver("""
+SELECT company_name_searched, any_value(company_clean) AS company_clean,
+       CAST(count(*) AS BIGINT) AS postings,
+       CAST(count(*) FILTER (WHERE starts_with(lower(trim(company, ' ')), company_clean))
+            AS BIGINT) AS matched,
+       CAST(count(*) FILTER (WHERE company IS NULL) AS BIGINT) AS unnamed,
+       count(*) FILTER (WHERE starts_with(lower(trim(company, ' ')), company_clean)) / count(*)
+         AS match_rate
+FROM silver GROUP BY company_name_searched""")
+
+_LATEST_REVIEW = """
+latest AS (
+  SELECT job_id, reviewed_domain FROM title_reviews WHERE reviewed_domain IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY reviewed_at DESC, review_id DESC) = 1
+)"""
+
+CLASSIFIER_CONFUSION_SQL = over_silver(f""", {_LATEST_REVIEW}
+SELECT l.reviewed_domain, s.capability_domain, CAST(count(*) AS BIGINT) AS postings
+FROM silver s JOIN latest l ON s.job_id = l.job_id GROUP BY ALL""").replace(") , ", "), ")
+
+REVIEWER_AGREEMENT_SQL = """
+SELECT job_id, CAST(count(*) AS BIGINT) AS reviews,
+       CAST(count(DISTINCT reviewer_id) AS BIGINT) AS reviewers,
+       CAST(count(DISTINCT reviewed_domain) AS BIGINT) AS domain_labels,
+       CAST(count(DISTINCT reviewed_seniority) AS BIGINT) AS seniority_labels,
+       count(DISTINCT reviewed_domain) <= 1 AND count(DISTINCT reviewed_seniority) <= 1 AS agree
+FROM title_reviews GROUP BY job_id HAVING count(*) >= 2
+"""
+
+
+# ---- Bronze ------------------------------------------------------------------
+
+BRONZE_QUALITY_REPORT_SQL = """
+WITH b AS (SELECT * FROM bronze_postings),
+ids AS (SELECT job_id, count(*) AS n FROM b WHERE job_id IS NOT NULL GROUP BY job_id),
+v AS (
+  SELECT count(*) AS rows,
+         count(*) FILTER (WHERE job_id IS NULL) AS null_job_id,
+         (SELECT coalesce(sum(n), 0) FROM ids WHERE n > 1) AS repeated_job_id,
+         count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM b)) AS exact_repeat,
+         count(*) FILTER (WHERE job_title IS NULL OR length(job_title) <= 3) AS unusable_title,
+         count(*) FILTER (WHERE created IS NULL) AS null_created,
+         count(*) FILTER (WHERE created > extracted_at) AS created_after_extracted,
+         count(*) FILTER (WHERE salary_min > salary_max) AS salary_min_above_max
+  FROM b
+)
+SELECT "check", CAST(row_count AS BIGINT) AS row_count FROM v
+UNPIVOT (row_count FOR "check" IN (rows, null_job_id, repeated_job_id, exact_repeat,
+         unusable_title, null_created, created_after_extracted, salary_min_above_max))
+"""
+
+DUPLICATE_JOB_IDS_SQL = """
+WITH v AS (SELECT *, count(*) AS n FROM bronze_postings WHERE job_id IS NOT NULL GROUP BY ALL)
+SELECT job_id, CAST(sum(n) AS BIGINT) AS copies, CAST(count(*) AS BIGINT) AS versions,
+       min(extracted_at) AS first_extracted_at, max(extracted_at) AS last_extracted_at,
+       CAST(count(DISTINCT company_name_searched) AS BIGINT) AS employers
+FROM v GROUP BY job_id HAVING sum(n) > 1
+"""
+
+
+# ---- Gold analytics -----------------------------------------------------------
+
+TECH_INTENSITY_LEADERBOARD_SQL = f"""
+WITH g AS ({GOLD_SQL})
+SELECT year_month, company_clean, any_value(total_tech_jobs) AS total_tech_jobs,
+       any_value(tech_intensity_rank) AS tech_intensity_rank,
+       CAST(count(*) AS BIGINT) AS domains,
+       list_sort(coalesce(list(capability_domain) FILTER (WHERE dominant_capability), []))
+         AS dominant_domains
+FROM g GROUP BY year_month, company_clean
+ORDER BY year_month NULLS FIRST, tech_intensity_rank, company_clean
+"""
+
+_MONTH_NO = "(CAST(left(year_month, 4) AS INTEGER) * 12 + CAST(substr(year_month, 6, 2) AS INTEGER) - 1)"
+
+MONTH_OVER_MONTH_CHANGE_SQL = over_final_gold(f"""
+, g AS (SELECT *, {_MONTH_NO} AS m FROM gold WHERE year_month IS NOT NULL)
+SELECT a.company_clean, a.capability_domain, a.year_month, a.job_count,
+       b.job_count AS prev_job_count, a.job_count - coalesce(b.job_count, 0) AS change
+FROM g a LEFT JOIN g b ON a.company_clean = b.company_clean
+  AND a.capability_domain = b.capability_domain AND b.m = a.m - 1""").replace(") , g AS", "), g AS")
+
+DOMINANT_SHIFT_SQL = over_final_gold(f"""
+, s AS (SELECT company_clean, year_month, {_MONTH_NO} AS m,
+               list_sort(coalesce(list(capability_domain) FILTER (WHERE dominant_capability), []))
+                 AS dominant
+        FROM gold WHERE year_month IS NOT NULL GROUP BY company_clean, year_month)
+SELECT a.company_clean, a.year_month, b.dominant AS previous_dominant, a.dominant
+FROM s a JOIN s b ON a.company_clean = b.company_clean AND b.m = a.m - 1
+WHERE a.dominant <> b.dominant""").replace(") , s AS", "), s AS")
+
+NEW_DOMAIN_ENTRIES_SQL = over_final_gold("""
+SELECT company_clean, capability_domain, min(year_month) AS first_month,
+       arg_min(job_count, year_month) AS first_job_count,
+       CAST(count(DISTINCT year_month) AS BIGINT) AS months_active
+FROM gold WHERE year_month IS NOT NULL GROUP BY company_clean, capability_domain""")
+
+COMPANY_DOMAIN_PIVOT_SQL = over_final_gold("""
+SELECT company_clean,
+  CAST(coalesce(sum(job_count) FILTER (WHERE capability_domain = 'data_ai'), 0) AS BIGINT) AS data_ai,
+  CAST(coalesce(sum(job_count) FILTER (WHERE capability_domain = 'engineering'), 0) AS BIGINT)
+    AS engineering,
+  CAST(coalesce(sum(job_count) FILTER (WHERE capability_domain = 'cloud_infra'), 0) AS BIGINT)
+    AS cloud_infra,
+  CAST(coalesce(sum(job_count) FILTER (WHERE capability_domain = 'security'), 0) AS BIGINT)
+    AS security,
+  CAST(coalesce(sum(job_count) FILTER (WHERE capability_domain = 'networking'), 0) AS BIGINT)
+    AS networking,
+  CAST(coalesce(sum(job_count) FILTER (WHERE capability_domain IN
+    ('data_ai', 'engineering', 'cloud_infra', 'security', 'networking')), 0) AS BIGINT) AS total
+FROM gold GROUP BY company_clean""")
+
+ROLLING_QUARTER_MIX_SQL = over_final_gold(f"""
+, g AS (SELECT *, {_MONTH_NO} AS m FROM gold WHERE year_month IS NOT NULL)
+SELECT company_clean, capability_domain, year_month, job_count,
+       CAST(sum(job_count) OVER w AS BIGINT) AS job_count_3m,
+       CAST(count(*) OVER w AS INTEGER) AS months_present
+FROM g WINDOW w AS (PARTITION BY company_clean, capability_domain ORDER BY m
+                    RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)""").replace(") , g AS", "), g AS")
+
+GOLD_CHANGE_REPORT_SQL = f"""
+WITH n AS ({GOLD_SQL}),
+months AS (SELECT DISTINCT year_month FROM n),
+o AS (SELECT * FROM tech_mix_history h
+      WHERE EXISTS (SELECT 1 FROM months m WHERE m.year_month IS NOT DISTINCT FROM h.year_month))
+SELECT coalesce(o.company_clean, n.company_clean) AS company_clean,
+       coalesce(o.capability_domain, n.capability_domain) AS capability_domain,
+       coalesce(o.year_month, n.year_month) AS year_month,
+       o.job_count AS old_job_count, n.job_count AS new_job_count,
+       CASE WHEN o.job_count IS NULL THEN 'added' WHEN n.job_count IS NULL THEN 'removed'
+            WHEN o.job_count <> n.job_count THEN 'changed' ELSE 'same' END AS change_kind
+FROM o FULL OUTER JOIN n ON o.company_clean = n.company_clean
+  AND o.capability_domain = n.capability_domain
+  AND o.year_month IS NOT DISTINCT FROM n.year_month
+"""
+
+GOLD_INVARIANT_VIOLATIONS_SQL = """
+WITH g AS (
+  SELECT *, sum(job_count) OVER (PARTITION BY company_clean, year_month) AS s,
+         sum(tech_share) OVER (PARTITION BY company_clean, year_month) AS ss,
+         rank() OVER (PARTITION BY company_clean, year_month ORDER BY job_count DESC) AS r
+  FROM tech_mix_history
+), sums AS (
+  SELECT DISTINCT company_clean, year_month, s FROM g
+), ranked AS (
+  SELECT company_clean, year_month, dense_rank() OVER (PARTITION BY year_month ORDER BY s DESC)
+    AS ir FROM sums
+), f AS (
+  SELECT g.company_clean, g.year_month,
+    CASE WHEN total_tech_jobs <> s THEN 1 ELSE 0 END AS total,
+    CASE WHEN total_tech_jobs > 0 AND tech_share =
+      CAST((20000 * job_count + total_tech_jobs) // (2 * total_tech_jobs) AS DOUBLE) / 10000
+      THEN 0 ELSE 1 END AS share,
+    CASE WHEN abs(ss - 1) <= 0.00025 THEN 0 ELSE 1 END AS share_sum,
+    CASE WHEN capability_rank <> r THEN 1 ELSE 0 END AS capability_rank,
+    CASE WHEN dominant_capability <> (capability_rank = 1) THEN 1 ELSE 0 END AS dominant,
+    CASE WHEN tech_intensity_rank <> ir THEN 1 ELSE 0 END AS intensity
+  FROM g JOIN ranked k ON g.company_clean = k.company_clean
+    AND g.year_month IS NOT DISTINCT FROM k.year_month
+), c AS (
+  SELECT company_clean, year_month, sum(total) AS total, sum(share) AS share,
+         sum(share_sum) AS share_sum, sum(capability_rank) AS capability_rank,
+         sum(dominant) AS dominant, sum(intensity) AS intensity
+  FROM f GROUP BY ALL
+)
+SELECT company_clean, year_month, "check", CAST(rows_affected AS BIGINT) AS rows_affected
+FROM c UNPIVOT (rows_affected FOR "check" IN (total, share, share_sum, capability_rank,
+                dominant, intensity))
+WHERE rows_affected > 0
+"""
+
+
+# ---- refine runs (processed_at is the run time and is not compared) ----------
+
+REFINE_BRONZE_SQL = SILVER_SQL
+
+_BRONZE_ALL = "(SELECT * FROM bronze_postings UNION ALL BY NAME SELECT * FROM bronze_increment)"
+
+REFINE_INCREMENTAL_SQL = f"""
+WITH run1 AS ({SILVER_SQL}),
+run2 AS ({silver_sql(_BRONZE_ALL, "(SELECT max(extracted_at) FROM run1)", "salary_is_predicted,")})
+SELECT *, NULL::VARCHAR AS salary_is_predicted FROM run1
+UNION ALL
+SELECT * EXCLUDE (salary_is_predicted), salary_is_predicted FROM run2
+"""
+
+BACKFILL_LATE_ROWS_SQL = f"""
+WITH run1 AS ({SILVER_SQL}),
+late AS (SELECT * FROM bronze_increment
+         WHERE extracted_at <= (SELECT max(extracted_at) FROM run1)),
+silver AS ({REFINE_INCREMENTAL_SQL}),
+fixed AS ({silver_sql("late", "TIMESTAMP '2000-01-01'", "salary_is_predicted,")})
+SELECT * EXCLUDE (salary_is_predicted), salary_is_predicted FROM fixed
+WHERE job_id IS NULL OR job_id NOT IN (SELECT job_id FROM silver WHERE job_id IS NOT NULL)
+"""

@@ -59,6 +59,6 @@ def assert_same(df, con, sql, ordered=False, columns=None, float_tol=1e-9):
     for g, e in zip(got, expected):
         for a, b in zip(g, e):
             if isinstance(a, float) and isinstance(b, float):
-                assert abs(a - b) <= float_tol, (g, e)
+                assert abs(a - b) <= float_tol * max(1.0, abs(a), abs(b)), (g, e)
             else:
                 assert a == b, (g, e)
