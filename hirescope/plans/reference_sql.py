@@ -764,3 +764,36 @@ FROM s GROUP BY capability_domain
 """
 
 INGEST_STREAM_SQL = INGEST_PAGES_SQL
+
+
+# ---- reposts and near duplicates -------------------------------------------------
+
+REPOST_CLUSTERS_SQL = over_silver("""
+, k AS (SELECT job_id, created, company_name_searched AS c, trim(title_clean, ' ') AS t,
+               location AS l, epoch_us(created) AS us
+        FROM silver WHERE job_id IS NOT NULL AND created IS NOT NULL AND location IS NOT NULL),
+o AS (SELECT *, CASE WHEN us - lag(us) OVER (PARTITION BY c, t, l ORDER BY us, job_id)
+                          <= 5184000000000 THEN 0 ELSE 1 END AS brk FROM k),
+q AS (SELECT *, sum(brk) OVER (PARTITION BY c, t, l ORDER BY us, job_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cid FROM o),
+r AS (SELECT job_id, min(job_id) OVER w AS cluster_id,
+             CAST(count(*) OVER w AS BIGINT) AS cluster_size,
+             min(created) OVER w AS first_created, max(created) OVER w AS last_created
+      FROM q WINDOW w AS (PARTITION BY c, t, l, cid))
+SELECT * FROM r WHERE cluster_size >= 2""").replace(") , k AS", "), k AS")
+
+# Every pair of postings whose description trigram sets have Jaccard >= 0.7,
+# computed exactly through the trigrams they share (a brute-force reference).
+NEAR_DUPLICATE_DESCRIPTIONS_EXACT_SQL = over_silver(r"""
+, w AS (SELECT job_id, list_filter(string_split_regex(lower(description), '\s+'),
+                                   lambda x: x <> '') AS w
+        FROM silver WHERE job_id IS NOT NULL),
+g AS (SELECT job_id, list_distinct(list_transform(range(len(w) - 2),
+             lambda i: w[i + 1] || ' ' || w[i + 2] || ' ' || w[i + 3])) AS g
+      FROM w WHERE len(w) >= 3),
+e AS (SELECT job_id, unnest(g) AS sh, len(g) AS n FROM g),
+p AS (SELECT a.job_id AS job_id_a, b.job_id AS job_id_b, count(*) AS inter,
+             any_value(a.n) AS na, any_value(b.n) AS nb
+      FROM e a JOIN e b ON a.sh = b.sh AND a.job_id < b.job_id GROUP BY 1, 2)
+SELECT job_id_a, job_id_b, inter / (na + nb - inter) AS similarity
+FROM p WHERE inter * 10 >= 7 * (na + nb - inter)""").replace(") , w AS", "), w AS")
