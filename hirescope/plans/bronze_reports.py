@@ -69,12 +69,18 @@ def duplicate_job_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_ids(read_input(spark, data_dir, "bronze_postings"))
 
 
-def distinct_estimates(bronze: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-NULL ids per employer and load month (HyperLogLog++)."""
+def distinct_estimates(bronze: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-NULL ids per employer and load month.
+
+    A mergeable HyperLogLog sketch per group (2^14 buckets, about 0.8%
+    standard error) is built map-side and merged after the shuffle. Small
+    groups stay in the sketch's list mode, where the count is all but exact.
+    """
     rows = bronze.select("company_name_searched",
                          F.date_format("extracted_at", "yyyy-MM").alias("load_month"), "job_id")
+    sketch = F.hll_sketch_agg(F.col("job_id"), lg_config_k)
     return rows.groupBy("company_name_searched", "load_month").agg(
-        F.approx_count_distinct("job_id", rsd).alias("approx_postings"))
+        F.hll_sketch_estimate(sketch).alias("approx_postings"))
 
 
 def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
