@@ -132,13 +132,13 @@ def new_postings(batch: DataFrame, bronze: DataFrame) -> DataFrame:
     A non-NULL id already stored is skipped (the stored version wins); among
     several runs holding a new id, the earliest run loads it. NULL ids never
     match, so each run keeps its NULL-id row. Stored ids are deduplicated
-    before the join, so repeated stored rows cannot skew it.
+    before the join, so repeated stored rows cannot skew it. After the
+    per-run dedup an id occurs at most once per run (NULL included), so the
+    window over ids holds at most one row per run.
     """
     known = bronze.select("job_id").where(F.col("job_id").isNotNull()).distinct()
-    with_id = batch.where(F.col("job_id").isNotNull())
-    unseen = with_id.join(known, "job_id", "left_anti")
-    first_run = (unseen.withColumn("_first_run",
-                                   F.min("run_id").over(Window.partitionBy("job_id")))
-                 .where(F.col("run_id") == F.col("_first_run")).drop("_first_run"))
-    no_id = batch.where(F.col("job_id").isNull())
-    return first_run.unionByName(no_id)
+    unseen = batch.join(known, "job_id", "left_anti")
+    first_run = F.min("run_id").over(Window.partitionBy("job_id"))
+    return (unseen.withColumn("_first_run", first_run)
+            .where(F.col("job_id").isNull() | (F.col("run_id") == F.col("_first_run")))
+            .drop("_first_run"))

@@ -5,8 +5,8 @@ text are signed once. Each distinct set gets ``bands * rows`` MinHash values
 computed with native hash functions inside the row, with no shuffle. Sets
 sharing a whole band become candidates, and every candidate's Jaccard
 similarity is then computed exactly from the two shingle sets, so no pair is
-reported on an estimate. With 20 bands of 5 rows a pair of similarity 0.7
-becomes a candidate with probability about 0.975.
+reported on an estimate. With 15 bands of 4 rows a pair of similarity 0.7
+becomes a candidate with probability about 0.984.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def minhash(sets: Column, count: int) -> Column:
 
 
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str,
-                         threshold: float = 0.7, bands: int = 20, rows: int = 5) -> DataFrame:
+                         threshold: float = 0.7, bands: int = 15, rows: int = 4) -> DataFrame:
     """Pairs ``id_a < id_b`` of documents whose shingle Jaccard similarity is at
     least ``threshold``, with that exact similarity."""
     sh = (docs.where(F.col(id_col).isNotNull())
