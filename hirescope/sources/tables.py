@@ -142,3 +142,30 @@ def mark_frame(spark: SparkSession, mark: dt.datetime) -> DataFrame:
 def ntz_literal(value: dt.datetime):
     """A wall-clock datetime as a ``timestamp_ntz`` literal, independent of any zone."""
     return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
+
+
+def create_tables(spark: SparkSession, root: str) -> dict:
+    """Typed, empty Bronze, Silver and Gold tables under ``root``, each created
+    only if missing; existing tables are left as they are. A reset is a new
+    ``root``: nothing already stored is ever deleted here. Returns the table
+    objects by layer name.
+    """
+    tables = {
+        "bronze": ParquetTable(spark, _child(root, "bronze"), schemas.BRONZE),
+        "silver": ParquetTable(spark, _child(root, "silver"), schemas.SILVER,
+                               merge_columns=True),
+        "gold": GoldTable(spark, _child(root, "gold")),
+    }
+    layouts = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.GOLD}
+    for name, table in tables.items():
+        if not path_has_data(spark, table.path):
+            empty = spark.createDataFrame([], layouts[name])
+            writer = empty.write.mode("errorifexists")
+            if name == "gold":
+                writer = writer.partitionBy("year_month")
+            writer.parquet(table.path)
+    return tables
+
+
+def _child(root: str, name: str) -> str:
+    return root.rstrip("/") + "/" + name
