@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hirescope.functions import is_usable_title
+from hirescope.functions import clean_company, is_usable_title
 from hirescope.schemas import BRONZE_COLUMNS
 from hirescope.sources.inputs import read_input
 
@@ -89,3 +89,26 @@ def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     increment = read_input(spark, data_dir, "bronze_increment").select(
         "company_name_searched", "job_id", "extracted_at")
     return distinct_estimates(bronze.unionByName(increment))
+
+
+def aliases(bronze: DataFrame) -> DataFrame:
+    """Company names the source returned for each searched employer.
+
+    Per searched employer and returned name (NULL is a value): postings, the
+    share of the employer's postings, and whether the returned name, trimmed
+    and lower-cased, starts with the cleaned searched name.
+    """
+    counts = bronze.groupBy("company_name_searched", "company").agg(
+        F.count(F.lit(1)).alias("postings"))
+    total = F.sum("postings").over(Window.partitionBy("company_name_searched"))
+    starts = F.lower(F.trim(F.col("company"))).startswith(
+        clean_company(F.col("company_name_searched")))
+    return counts.select("company_name_searched", "company", "postings",
+                         (F.col("postings") / total).alias("share"),
+                         F.coalesce(starts, F.lit(False)).alias("matches_searched"))
+
+
+def employer_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names returned per searched employer in stored Bronze: aliases, staffing
+    agencies and misattributed postings."""
+    return aliases(read_input(spark, data_dir, "bronze_postings"))

@@ -200,3 +200,26 @@ def gaps(pages: DataFrame, watchlist: DataFrame, max_pages: int = MAX_PAGES,
 def watchlist_gaps(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES) -> DataFrame:
     pages, watchlist = _pages(spark, data_dir)
     return gaps(pages, watchlist, max_pages)
+
+
+def outcomes(pages: DataFrame) -> DataFrame:
+    """Per run and page outcome: distinct pages and employers affected.
+
+    Outcomes: 'ok' (status 200 with results), 'empty' (200, no results),
+    'unreadable' (200, body not readable) and 'http_<status>' otherwise.
+    """
+    kind = (F.when(F.col("http_status") != 200,
+                   F.concat(F.lit("http_"), F.col("http_status").cast("string")))
+            .when(F.col("results").isNull(), "unreadable")
+            .when(F.size("results") == 0, "empty")
+            .otherwise("ok"))
+    marked = distinct_pages(pages).select("run_id", "company_name_searched",
+                                          kind.alias("outcome"))
+    return marked.groupBy("run_id", "outcome").agg(
+        F.count(F.lit(1)).alias("pages"),
+        F.count_distinct("company_name_searched").alias("employers"))
+
+
+def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each search run's landed pages fared, to spot rate limits and outages."""
+    return outcomes(read_input(spark, data_dir, "search_pages"))

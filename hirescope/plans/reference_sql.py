@@ -797,3 +797,27 @@ p AS (SELECT a.job_id AS job_id_a, b.job_id AS job_id_b, count(*) AS inter,
       FROM e a JOIN e b ON a.sh = b.sh AND a.job_id < b.job_id GROUP BY 1, 2)
 SELECT job_id_a, job_id_b, inter / (na + nb - inter) AS similarity
 FROM p WHERE inter * 10 >= 7 * (na + nb - inter)""").replace(") , w AS", "), w AS")
+
+
+# ---- monitoring ----------------------------------------------------------------
+
+FETCH_OUTCOMES_SQL = """
+WITH p AS (SELECT DISTINCT ON (run_id, company_name_searched, page) * FROM search_pages)
+SELECT run_id,
+       CASE WHEN http_status <> 200 THEN 'http_' || CAST(http_status AS VARCHAR)
+            WHEN results IS NULL THEN 'unreadable'
+            WHEN len(results) = 0 THEN 'empty' ELSE 'ok' END AS outcome,
+       CAST(count(*) AS BIGINT) AS pages,
+       CAST(count(DISTINCT company_name_searched) AS BIGINT) AS employers
+FROM p GROUP BY ALL
+"""
+
+EMPLOYER_ALIASES_SQL = r"""
+SELECT company_name_searched, company, CAST(count(*) AS BIGINT) AS postings,
+       count(*) / sum(count(*)) OVER (PARTITION BY company_name_searched) AS share,
+       coalesce(starts_with(lower(trim(company, ' ')),
+                trim(regexp_replace(lower(company_name_searched),
+                     '\s+(inc|ltd|llc|corp|corporation)\.?$', ''), ' ')), false)
+         AS matches_searched
+FROM bronze_postings GROUP BY company_name_searched, company
+"""

@@ -13,6 +13,7 @@ CASES = [
     (landing.extract_company_coverage, ref.EXTRACT_COMPANY_COVERAGE_SQL),
     (landing.top_categories, ref.TOP_CATEGORIES_SQL),
     (landing.watchlist_gaps, ref.WATCHLIST_GAPS_SQL),
+    (landing.fetch_outcomes, ref.FETCH_OUTCOMES_SQL),
 ]
 
 

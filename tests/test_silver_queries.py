@@ -37,6 +37,7 @@ CASES = [
     (reviews.reviewer_agreement, ref.REVIEWER_AGREEMENT_SQL),
     (bronze_reports.bronze_quality_report, ref.BRONZE_QUALITY_REPORT_SQL),
     (bronze_reports.duplicate_job_ids, ref.DUPLICATE_JOB_IDS_SQL),
+    (bronze_reports.employer_aliases, ref.EMPLOYER_ALIASES_SQL),
     (dashboard.tech_intensity_leaderboard, ref.TECH_INTENSITY_LEADERBOARD_SQL),
     (dashboard.month_over_month_change, ref.MONTH_OVER_MONTH_CHANGE_SQL),
     (dashboard.dominant_shift, ref.DOMINANT_SHIFT_SQL),
