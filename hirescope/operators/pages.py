@@ -126,6 +126,11 @@ def conform_bronze(extract: DataFrame) -> DataFrame:
           for c in BRONZE_COLUMNS], "run_id")
 
 
+def stored_ids(bronze: DataFrame) -> DataFrame:
+    """Distinct non-NULL ids held by Bronze; only the id column is read."""
+    return bronze.select("job_id").where(F.col("job_id").isNotNull()).distinct()
+
+
 def new_postings(batch: DataFrame, bronze: DataFrame) -> DataFrame:
     """Rows of ``batch`` to append to Bronze.
 
@@ -136,8 +141,7 @@ def new_postings(batch: DataFrame, bronze: DataFrame) -> DataFrame:
     per-run dedup an id occurs at most once per run (NULL included), so the
     window over ids holds at most one row per run.
     """
-    known = bronze.select("job_id").where(F.col("job_id").isNotNull()).distinct()
-    unseen = batch.join(known, "job_id", "left_anti")
+    unseen = batch.join(stored_ids(bronze), "job_id", "left_anti")
     first_run = F.min("run_id").over(Window.partitionBy("job_id"))
     return (unseen.withColumn("_first_run", first_run)
             .where(F.col("job_id").isNull() | (F.col("run_id") == F.col("_first_run")))

@@ -18,7 +18,7 @@ from hirescope.operators.pages import conform_bronze, extract_postings, new_post
 from hirescope.operators.refine import refine_rows
 from hirescope.rules import MAX_PAGES
 from hirescope.schemas import BRONZE_COLUMNS
-from hirescope.sources.tables import GoldTable, ParquetTable, high_water_mark, ntz_literal
+from hirescope.sources.tables import GoldTable, ParquetTable, high_water_mark, rows_after
 
 log = logging.getLogger("hirescope")
 
@@ -80,7 +80,7 @@ def refine(bronze: ParquetTable, silver: ParquetTable,
     is missing or empty). Rows at or before it are never read again.
     """
     mark = high_water_mark(silver)
-    new_rows = bronze.read().where(F.col("extracted_at") > ntz_literal(mark))
+    new_rows = rows_after(bronze.read(), mark)
     batch = refine_rows(new_rows, processed_at).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if batch.isEmpty():

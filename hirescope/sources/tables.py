@@ -133,6 +133,11 @@ def high_water_mark(silver: ParquetTable | None) -> dt.datetime:
     return value if value is not None else default
 
 
+def rows_after(bronze: DataFrame, mark: dt.datetime) -> DataFrame:
+    """Bronze rows loaded strictly after ``mark``; the filter reaches the Parquet scan."""
+    return bronze.where(F.col("extracted_at") > ntz_literal(mark))
+
+
 def mark_frame(spark: SparkSession, mark: dt.datetime) -> DataFrame:
     """The mark as a one-row DataFrame with a ``timestamp_ntz`` column."""
     return spark.createDataFrame([(mark,)], T.StructType([
