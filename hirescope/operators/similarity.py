@@ -1,8 +1,9 @@
 """Near-duplicate texts: word-trigram shingles, MinHash signatures and LSH bands.
 
 Postings with identical shingle sets are collapsed first, so copies of one
-text are signed once. Each distinct set gets ``bands * rows`` MinHash values
-computed with native hash functions inside the row, with no shuffle. Sets
+text are signed once. Each distinct set gets ``bands * rows`` MinHash values:
+its elements are exploded, hashed with native seeded hashes and reduced by a
+``min`` aggregate. Sets
 sharing a whole band become candidates, and every candidate's Jaccard
 similarity is then computed exactly from the two shingle sets, so no pair is
 reported on an estimate. With 15 bands of 4 rows a pair of similarity 0.7
@@ -33,11 +34,26 @@ def shingles(text: Column) -> Column:
 
 
 def minhash(sets: Column, count: int) -> Column:
-    """``count`` MinHash values of a set of strings, one seeded hash each."""
+    """``count`` MinHash values of a set of strings, one seeded hash each,
+    as a per-row expression."""
     return F.transform(F.sequence(F.lit(0), F.lit(count - 1)),
                        lambda i: F.array_min(F.transform(sets, lambda s: F.xxhash64(i, s))))
 
 
+def minhash_signatures(sets: DataFrame, id_col: str, set_col: str, count: int) -> DataFrame:
+    """MinHash signatures as an aggregate: one row per set element carrying
+    ``count`` seeded hashes (plain generated code), then per-set minimums.
+
+    Partial aggregation keeps the shuffle at one row per set and task, and
+    the values equal those of :func:`minhash`.
+    """
+    elements = sets.select(id_col, F.explode(set_col).alias("_e"))
+    hashed = elements.select(id_col, *[F.xxhash64(F.lit(i), F.col("_e")).alias(f"_h{i}")
+                                       for i in range(count)])
+    mins = hashed.groupBy(id_col).agg(*[F.min(f"_h{i}").alias(f"_h{i}") for i in range(count)])
+    return mins.select(id_col, F.array(*[F.col(f"_h{i}") for i in range(count)]).alias("sig"))
+
+
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str,
                          threshold: float = 0.7, bands: int = 15, rows: int = 4) -> DataFrame:
     """Pairs ``id_a < id_b`` of documents whose shingle Jaccard similarity is at
@@ -53,8 +69,8 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str,
                                       F.count(F.lit(1)).alias("copies"))
     members = sh.select("doc", "h1", "h2").join(sets.select("h1", "h2", "set_id"),
                                                 ["h1", "h2"])
-    signed = sets.select("set_id", "sh", minhash(F.col("sh"), bands * rows).alias("sig"))
-    band_keys = signed.select("set_id", F.posexplode(F.transform(
+    signatures = minhash_signatures(sets, "set_id", "sh", bands * rows)
+    band_keys = signatures.select("set_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
     a, b = band_keys.alias("a"), band_keys.alias("b")
@@ -63,7 +79,7 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str,
                          & (F.col("a.set_id") < F.col("b.set_id")))
                   .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
                   .distinct())
-    shs = signed.select("set_id", "sh")
+    shs = sets.select("set_id", "sh")
     with_sets = (candidates
                  .join(shs.withColumnsRenamed({"set_id": "set_a", "sh": "sh_a"}), "set_a")
                  .join(shs.withColumnsRenamed({"set_id": "set_b", "sh": "sh_b"}), "set_b"))
