@@ -707,63 +707,6 @@ WHERE rows_affected > 0
 
 REFINE_BRONZE_SQL = SILVER_SQL
 
-_BRONZE_ALL = "(SELECT * FROM bronze_postings UNION ALL BY NAME SELECT * FROM bronze_increment)"
-
-REFINE_INCREMENTAL_SQL = f"""
-WITH run1 AS ({SILVER_SQL}),
-run2 AS ({silver_sql(_BRONZE_ALL, "(SELECT max(extracted_at) FROM run1)", "salary_is_predicted,")})
-SELECT *, NULL::VARCHAR AS salary_is_predicted FROM run1
-UNION ALL
-SELECT * EXCLUDE (salary_is_predicted), salary_is_predicted FROM run2
-"""
-
-BACKFILL_LATE_ROWS_SQL = f"""
-WITH run1 AS ({SILVER_SQL}),
-late AS (SELECT * FROM bronze_increment
-         WHERE extracted_at <= (SELECT max(extracted_at) FROM run1)),
-silver AS ({REFINE_INCREMENTAL_SQL}),
-fixed AS ({silver_sql("late", "TIMESTAMP '2000-01-01'", "salary_is_predicted,")})
-SELECT * EXCLUDE (salary_is_predicted), salary_is_predicted FROM fixed
-WHERE job_id IS NULL OR job_id NOT IN (SELECT job_id FROM silver WHERE job_id IS NOT NULL)
-"""
-
-
-# ---- streams -------------------------------------------------------------------
-
-_ANY_TIME = "TIMESTAMP '0001-01-01 00:00:00'"
-
-REFINE_STREAM_SQL = f"""
-WITH b1 AS ({silver_sql("bronze_postings", _ANY_TIME)}),
-b2 AS ({silver_sql("bronze_increment", _ANY_TIME, "salary_is_predicted,")})
-SELECT *, NULL::VARCHAR AS salary_is_predicted FROM b1
-UNION ALL
-SELECT * EXCLUDE (salary_is_predicted), salary_is_predicted FROM b2
-"""
-
-STREAM_DEDUP_POSTINGS_SQL = """
-WITH arrivals AS (
-  SELECT *, NULL::VARCHAR AS salary_is_predicted, 1 AS batch FROM bronze_postings
-  UNION ALL
-  SELECT *, 2 AS batch FROM bronze_increment
-)
-SELECT * EXCLUDE (batch) FROM arrivals WHERE job_id IS NOT NULL
-QUALIFY row_number() OVER (
-  PARTITION BY job_id
-  ORDER BY batch, extracted_at, company_name_searched NULLS FIRST, job_title NULLS FIRST,
-           company NULLS FIRST, location NULLS FIRST, description NULLS FIRST,
-           salary_min NULLS FIRST, salary_max NULLS FIRST, contract_type NULLS FIRST,
-           contract_time NULLS FIRST, category NULLS FIRST, created NULLS FIRST,
-           redirect_url NULLS FIRST, salary_is_predicted NULLS FIRST) = 1
-"""
-
-DOMAIN_COUNTS_STREAM_SQL = f"""
-WITH s AS ({REFINE_STREAM_SQL})
-SELECT capability_domain, CAST(count(*) AS BIGINT) AS postings,
-       CAST(count(*) FILTER (WHERE is_remote) AS BIGINT) AS remote_postings
-FROM s GROUP BY capability_domain
-"""
-
-INGEST_STREAM_SQL = INGEST_PAGES_SQL
 
 
 # ---- reposts and near duplicates -------------------------------------------------

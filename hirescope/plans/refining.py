@@ -1,8 +1,10 @@
-"""Refining Bronze into Silver: the first run, incremental runs, late rows.
+"""Refining Bronze into Silver: the first run, the mark, late rows.
 
-Silver is append-only. An incremental run reads Bronze rows loaded strictly
-after Silver's mark (its newest ``extracted_at``), so a row that arrives with
-an older load time is never read; :func:`backfill` repairs that.
+Silver is append-only. An incremental run (:func:`hirescope.plans.jobs.refine`)
+reads Bronze rows loaded strictly after Silver's mark (its newest
+``extracted_at``), so a row that arrives with an older load time is never
+read; :func:`late_rows` finds such rows and :func:`backfill` refines them
+without duplicating ids Silver holds.
 """
 
 from __future__ import annotations
@@ -13,15 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hirescope import schemas
 from hirescope.functions import classify_domain, classify_seniority, clean_title, is_usable_title
 from hirescope.operators.refine import refine_fates, refine_rows
-from hirescope.plans import jobs
-from hirescope.plans.pipeline import bronze_table, refined_silver, silver_table
+from hirescope.plans.pipeline import refined_silver
 from hirescope.rules import DEFAULT_MARK
 from hirescope.sources.inputs import read_input
 from hirescope.sources.tables import ParquetTable, high_water_mark, ntz_literal
-from hirescope.workspace import new_run_dir, table_path
 
 INCREMENT = "bronze_increment"
 
@@ -31,26 +30,6 @@ def refine_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return refined_silver(spark, data_dir, "refine").read()
 
 
-def _incremental(spark: SparkSession, data_dir: str) -> tuple[ParquetTable, jobs.RefineReport]:
-    """Run 1 over stored Bronze; Bronze then receives the increment (with its
-    new column); run 2 reads what arrived after run 1's mark."""
-    run_dir = new_run_dir(spark, "incremental")
-    bronze = bronze_table(spark, data_dir, run_dir)
-    silver = silver_table(spark, run_dir)
-    jobs.refine(bronze, silver)
-    bronze.merge_columns = True
-    bronze.append(read_input(spark, data_dir, INCREMENT))
-    second = jobs.refine(bronze, silver)
-    return silver, second
-
-
-def refine_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two Silver runs with new Bronze rows (and a new column) in between;
-    returns the final Silver table."""
-    silver, _ = _incremental(spark, data_dir)
-    return silver.read()
-
-
 def mark_of(silver: DataFrame) -> DataFrame:
     """One row: the newest ``extracted_at`` in Silver, or the default mark."""
     default = F.lit(DEFAULT_MARK).cast(T.TimestampNTZType())
@@ -83,24 +62,6 @@ def backfill(late: DataFrame, silver: ParquetTable,
     return refined.join(held, "job_id", "left_anti").select(*refined.columns)
 
 
-def backfill_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair Silver after the incremental run with the late rows it missed;
-    returns the rows appended."""
-    silver, second_run = _incremental(spark, data_dir)
-    late = late_rows(read_input(spark, data_dir, INCREMENT), second_run.mark)
-    # The repair batch is written out before Silver changes, since it is
-    # defined against Silver's current ids.
-    repair = ParquetTable(spark, table_path(new_run_dir(spark, "backfill"), "repair"),
-                          schemas.SILVER, merge_columns=True)
-    batch = backfill(late, silver)
-    jobs.append_batch(batch, repair)
-    if not repair.exists():
-        return batch.limit(0)
-    appended = repair.read()
-    jobs.append_batch(appended, silver)
-    return appended
-
-
 def reconcile(bronze_rows: DataFrame) -> DataFrame:
     """Bronze rows of a refine run counted by fate; all three fates always listed."""
     fates = refine_fates(bronze_rows)

@@ -119,6 +119,3 @@ def test_missed_rows_are_those_the_second_run_skips(spark, folder):
     assert missed.count() + increment.where(
         F.col("extracted_at") > F.lit(mark.isoformat(sep=" ")).cast("timestamp_ntz")).count() \
         == increment.count()
-    backfilled = refining.backfill_late_rows(spark, folder)
-    held = refining.refine_incremental(spark, folder).select("job_id").where("job_id is not null")
-    assert backfilled.where("job_id is not null").join(held, "job_id", "left_semi").count() == 0

@@ -58,8 +58,6 @@ def test_matches_reference(spark, query, sql, folder):
 
 RUNS = [
     (refining.refine_bronze, ref.REFINE_BRONZE_SQL),
-    (refining.refine_incremental, ref.REFINE_INCREMENTAL_SQL),
-    (refining.backfill_late_rows, ref.BACKFILL_LATE_ROWS_SQL),
 ]
 
 
