@@ -56,11 +56,10 @@ def refined_silver(spark: SparkSession, data_dir: str, label: str = "silver") ->
 
 
 def seeded_gold(spark: SparkSession, data_dir: str, run_dir: str) -> GoldTable:
-    """A Gold table holding the stored Gold rows, partitioned by month."""
-    gold = GoldTable(spark, table_path(run_dir, "gold"))
-    history = read_input(spark, data_dir, "tech_mix_history")
-    gold.replace_months(history)
-    return gold
+    """A Gold table whose earlier contents are the stored Gold rows (read in
+    place); published months are written to the run folder."""
+    return GoldTable(spark, table_path(run_dir, "gold"),
+                     seed_paths=(input_path(data_dir, "tech_mix_history"),))
 
 
 def published_gold(spark: SparkSession, data_dir: str) -> GoldTable:

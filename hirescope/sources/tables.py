@@ -95,19 +95,31 @@ class GoldTable:
 
     Publishing replaces whole months: the months present in the new rows are
     rewritten (the NULL month included) and every other month is untouched.
+    ``seed_paths`` are read-only files holding the table's earlier contents;
+    a month written to the folder replaces that month of the seed.
     """
 
     spark: SparkSession
     path: str
+    seed_paths: tuple[str, ...] = field(default_factory=tuple)
 
     def exists(self) -> bool:
         return path_has_data(self.spark, self.path)
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            return self.spark.createDataFrame([], schemas.GOLD)
-        df = self.spark.read.schema(schemas.GOLD).parquet(self.path)
-        return df.select(*schemas.GOLD_COLUMNS)
+        own = None
+        if self.exists():
+            own = self.spark.read.schema(schemas.GOLD).parquet(self.path).select(
+                *schemas.GOLD_COLUMNS)
+        if not self.seed_paths:
+            return own if own is not None else self.spark.createDataFrame([], schemas.GOLD)
+        seed = self.spark.read.schema(schemas.GOLD).parquet(*self.seed_paths).select(
+            *schemas.GOLD_COLUMNS)
+        if own is None:
+            return seed
+        written = own.select(F.col("year_month").alias("_month")).distinct()
+        kept = seed.join(written, seed["year_month"].eqNullSafe(written["_month"]), "left_anti")
+        return own.unionByName(kept)
 
     def replace_months(self, rows: DataFrame) -> None:
         """Dynamic partition overwrite: only the months in ``rows`` are rewritten.

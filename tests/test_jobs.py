@@ -165,3 +165,20 @@ def test_gold_month_replacement(spark):
                  key=lambda x: (x[0], x[1] or "", x[2]))
     assert got == [("alpha", None, 4), ("alpha", "2026-01", 1), ("beta", "2026-02", 2),
                    ("beta", "2026-03", 3)]
+
+
+def test_gold_seed_months_are_replaced_not_copied(spark):
+    folder = _folder()
+    seed_path = os.path.join(folder, "stored_gold.parquet")
+    spec_old = [("alpha", "data_ai", "2026-01", 1), ("alpha", "data_ai", "2026-02", 9),
+                ("alpha", "data_ai", None, 4)]
+    gold_rows(_silver_from_counts(spark, spec_old)).write.parquet(seed_path)
+    gold = GoldTable(spark, os.path.join(folder, "gold"), seed_paths=(seed_path,))
+    assert gold.read().count() == 3
+    spec_new = [("beta", "security", "2026-02", 2), ("beta", "security", None, 5)]
+    gold.replace_months(gold_rows(_silver_from_counts(spark, spec_new)))
+    got = sorted(((r[0], r[2], r[3]) for r in gold.read().collect()),
+                 key=lambda x: (x[0], x[1] or "", x[2]))
+    assert got == [("alpha", "2026-01", 1), ("beta", None, 5), ("beta", "2026-02", 2)]
+    # the stored rows themselves are untouched
+    assert spark.read.parquet(seed_path).count() == 3
