@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hirescope.operators.gold import gold_rows
 from hirescope.operators.pages import conform_bronze, extract_postings, new_postings
 from hirescope.operators.refine import refine_rows
-from hirescope.rules import MAX_PAGES
+from hirescope.rules import DOMAIN_DEFAULT, MAX_PAGES, domain_labels_in_order
 from hirescope.schemas import BRONZE_COLUMNS
 from hirescope.sources.tables import GoldTable, ParquetTable, high_water_mark, rows_after
 
@@ -86,11 +86,17 @@ def refine(bronze: ParquetTable, silver: ParquetTable,
         if batch.isEmpty():
             log.info("Silver is up to date after %s", mark)
             return RefineReport(mark=mark)
+        # Row count and postings per domain are gathered while writing.
+        labels = domain_labels_in_order() + [DOMAIN_DEFAULT]
         obs = Observation("refined")
-        silver.append(batch.observe(obs, F.count(F.lit(1)).alias("rows")))
-        loaded = obs.get["rows"]
-        domains = [tuple(r) for r in batch.groupBy("capability_domain").count()
-                   .orderBy(F.desc("count"), "capability_domain").collect()]
+        metrics = [F.count(F.lit(1)).alias("rows")] + [
+            F.sum(F.when(F.col("capability_domain") == label, 1).otherwise(0)).alias(label)
+            for label in labels]
+        silver.append(batch.observe(obs, *metrics))
+        seen = obs.get
+        loaded = seen["rows"]
+        domains = sorted(((label, seen[label]) for label in labels if seen[label]),
+                         key=lambda kv: (-kv[1], kv[0]))
         log.info("refined %d rows after %s: %s", loaded, mark, domains)
         return RefineReport(mark=mark, loaded=loaded, written=True, domains=domains)
     finally:

@@ -123,7 +123,7 @@ def test_refine_mark_and_late_rows(spark):
                                        ("2", "CTO", "Acme", t + dt.timedelta(seconds=1))]))
     assert high_water_mark(silver) == dt.datetime(2000, 1, 1)
     first = jobs.refine(bronze, silver)
-    assert first.loaded == 1
+    assert first.loaded == 1 and first.domains == [("data_ai", 1)]
     # the rejected newest row does not move the mark
     assert high_water_mark(silver) == t
     bronze.append(_bronze_rows(spark, [("3", "Cloud Architect", "Acme", t),
