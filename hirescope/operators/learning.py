@@ -168,16 +168,22 @@ def _medians(rows: DataFrame, keys: list[str], name: str, min_rows: int,
             .where(F.col(f"{name}_n") >= min_rows).drop(f"{name}_n"))
 
 
-def fit_midpoint_medians(train: DataFrame, min_rows: int = 5, accuracy: int = 10_000):
-    """Conditional medians of the salary midpoint at four levels of detail:
-    role and seniority, role, domain and seniority, domain. The median
-    minimises absolute error, and the finest level with enough examples wins
-    when scoring."""
-    levels = [(["role", "seniority"], "m_role_sen"), (["role"], "m_role"),
-              (["capability_domain", "seniority"], "m_dom_sen"),
-              (["capability_domain"], "m_dom")]
-    tables = [(keys, _medians(train, keys, name, min_rows, accuracy), name)
-              for keys, name in levels]
+# Candidate levels of detail for salary medians, finest first, with the
+# number of training examples a group needs before its median is used.
+DETAILED_LEVELS = ([["role", "seniority"], ["role"], ["capability_domain", "seniority"],
+                    ["capability_domain"]], 10)
+COARSE_LEVELS = ([["capability_domain", "seniority"], ["capability_domain"]], 5)
+
+
+def fit_midpoint_medians(train: DataFrame, levels=DETAILED_LEVELS, accuracy: int = 10_000):
+    """Conditional medians of the salary midpoint at the given levels of
+    detail. The median minimises absolute error, and the finest level with
+    enough examples wins when scoring."""
+    keys_list, min_rows = levels
+    tables = []
+    for i, keys in enumerate(keys_list):
+        name = f"m_{i}"
+        tables.append((keys, _medians(train, keys, name, min_rows, accuracy), name))
     overall = train.agg(F.percentile_approx("target", 0.5, accuracy).alias("m_all"))
     return tables, overall
 
@@ -197,24 +203,45 @@ def score_midpoints(rows: DataFrame, tables, overall: DataFrame) -> DataFrame:
     return out.withColumn("predicted_midpoint", F.greatest(pred, F.lit(0.01)))
 
 
+def _mae(scored: DataFrame) -> float:
+    value = scored.agg(F.avg(F.abs(F.col("predicted_midpoint") - F.col("target")))).first()[0]
+    return float(value) if value is not None else float("inf")
+
+
 def estimate_midpoints(silver: DataFrame) -> tuple[DataFrame, EstimatorReport]:
-    """Train on postings stating a salary range outside the hold-out; score all."""
+    """Train on postings stating a salary range outside the hold-out; score all.
+
+    The level of detail (role and seniority, or domain and seniority) is
+    chosen on a validation split inside the training rows: fine groups win
+    when there are enough examples per role, coarse ones when there are not.
+    """
     base = silver.withColumn("role", role_of(F.col("description"), F.col("title_clean")))
     examples = (base.where(_has_salary_range())
-                .withColumn("target", (F.col("salary_min") + F.col("salary_max")) / 2))
-    train = examples.where(~held_out(F.col("job_id")))
-    test = examples.where(held_out(F.col("job_id")))
-    tables, overall = fit_midpoint_medians(train)
-    scored_test = score_midpoints(test, tables, overall)
-    domain_median = _medians(train, ["capability_domain"], "baseline", 1, 10_000)
-    judged = scored_test.join(domain_median, "capability_domain", "left")
-    row = judged.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(F.abs(F.col("predicted_midpoint") - F.col("target"))).alias("model"),
-        F.avg(F.abs(F.coalesce(F.col("baseline"), F.col("m_all")) - F.col("target")))
-        .alias("baseline")).first()
-    report = EstimatorReport(int(row["n"]), float(row["model"] or 0.0),
-                             float(row["baseline"] or 0.0))
-    log.info("%s", report)
+                .withColumn("target", (F.col("salary_min") + F.col("salary_max")) / 2)
+                .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        train = examples.where(~held_out(F.col("job_id")))
+        test = examples.where(held_out(F.col("job_id")))
+        inner_valid = F.pmod(F.xxhash64(F.col("job_id"), F.lit("validation")), F.lit(4)) == 0
+        fit_rows, valid_rows = train.where(~inner_valid), train.where(inner_valid)
+        scores = {}
+        for name, levels in (("detailed", DETAILED_LEVELS), ("coarse", COARSE_LEVELS)):
+            tables, overall = fit_midpoint_medians(fit_rows, levels)
+            scores[name] = _mae(score_midpoints(valid_rows, tables, overall))
+        chosen = DETAILED_LEVELS if scores["detailed"] <= scores["coarse"] else COARSE_LEVELS
+        tables, overall = fit_midpoint_medians(train, chosen)
+        scored_test = score_midpoints(test, tables, overall)
+        domain_median = _medians(train, ["capability_domain"], "baseline", 1, 10_000)
+        judged = scored_test.join(domain_median, "capability_domain", "left")
+        row = judged.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg(F.abs(F.col("predicted_midpoint") - F.col("target"))).alias("model"),
+            F.avg(F.abs(F.coalesce(F.col("baseline"), F.col("m_all")) - F.col("target")))
+            .alias("baseline")).first()
+        report = EstimatorReport(int(row["n"]), float(row["model"] or 0.0),
+                                 float(row["baseline"] or 0.0))
+        log.info("%s (validation MAE %s)", report, scores)
+    finally:
+        examples.unpersist()
     scored = score_midpoints(base, tables, overall)
     return scored.select("job_id", "predicted_midpoint"), report

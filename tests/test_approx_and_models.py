@@ -97,8 +97,9 @@ def test_seniority_classifier_labels_every_posting(spark, folder):
     assert keyword_model("y", "seniority", ["lead"])
 
 
-def test_salary_estimator_beats_domain_median(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1"])
+def test_salary_estimator_beats_domain_median(spark, name):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
     out, report = estimate_midpoints(silver_view(spark, folder))
     assert report.held_out_rows > 0
     assert report.model_mae <= 0.95 * report.baseline_mae
