@@ -1,8 +1,10 @@
 """Command line for the three batch jobs.
 
-    spark-submit -m hirescope ingest  --pages P --watchlist W --bronze B
-    spark-submit -m hirescope refine  --bronze B --silver S
-    spark-submit -m hirescope publish --silver S --gold G
+    python -m hirescope ingest  --pages P --watchlist W --bronze B
+    python -m hirescope refine  --bronze B --silver S
+    python -m hirescope publish --silver S --gold G
+
+On a cluster, submit ``hirescope/__main__.py`` with the package on ``--py-files``.
 
 Paths are Parquet folders (or files for inputs); ``--pages-json`` reads raw
 landed responses laid out as run_id=/company_name_searched=/page= folders.
