@@ -65,7 +65,7 @@ def test_core_jobs_stay_in_the_jvm(spark, folder):
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-def test_stored_ids_are_deduplicated_before_the_anti_join(spark, folder):
+def test_bronze_ids_are_filtered_in_place_not_shuffled(spark, folder):
     from hirescope.operators.pages import conform_bronze, extract_postings, new_postings
     from hirescope.sources.inputs import read_input
     bronze = read_input(spark, folder, "bronze_postings")
@@ -74,6 +74,8 @@ def test_stored_ids_are_deduplicated_before_the_anti_join(spark, folder):
     plan = plan_of(new_postings(conform_bronze(extract_postings(pages, watch)), bronze))
     assert "ReadSchema: struct<job_id:string>" in plan
     assert "LeftAnti" in plan
+    # the batch ids are broadcast into the Bronze id scan's semi join
+    assert "BroadcastHashJoin [job_id" in plan and "LeftSemi, BuildRight" in plan
 
 
 def test_refine_job_skips_an_empty_batch(spark, folder):
