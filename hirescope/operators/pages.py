@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions import normalize_nulls, parse_iso_timestamp, utc_wall_time
-from hirescope.operators.sizing import broadcast_if_small
+from hirescope.operators.sizing import broadcast_if_small, keys_present
 from hirescope.rules import MAX_PAGES
 from hirescope.schemas import BRONZE_COLUMNS
 
@@ -126,25 +126,6 @@ def conform_bronze(extract: DataFrame) -> DataFrame:
           for c in BRONZE_COLUMNS], "run_id")
 
 
-def stored_ids(bronze: DataFrame) -> DataFrame:
-    """Distinct non-NULL ids held by Bronze; only the id column is read."""
-    return bronze.select("job_id").where(F.col("job_id").isNotNull()).distinct()
-
-
-def stored_ids_among(bronze: DataFrame, batch: DataFrame,
-                     max_broadcast_ids: int = 5_000_000) -> DataFrame:
-    """The batch's non-NULL ids that Bronze already holds.
-
-    A load batch is small next to Bronze, so its distinct ids are broadcast
-    (after a size check) and the Bronze id scan is filtered against them in
-    place: Bronze is never shuffled. A batch above the limit falls back to a
-    shuffled semi join.
-    """
-    ids = batch.select("job_id").where(F.col("job_id").isNotNull()).distinct()
-    probe = broadcast_if_small(ids, max_broadcast_ids)
-    return bronze.select("job_id").join(probe, "job_id", "left_semi").distinct()
-
-
 def new_postings(batch: DataFrame, bronze: DataFrame,
                  max_broadcast_ids: int = 5_000_000) -> DataFrame:
     """Rows of ``batch`` to append to Bronze.
@@ -152,11 +133,11 @@ def new_postings(batch: DataFrame, bronze: DataFrame,
     A non-NULL id already stored is skipped (the stored version wins); among
     several runs holding a new id, the earliest run loads it. NULL ids never
     match, so each run keeps its NULL-id row. Only the stored ids that occur
-    in the batch take part in the anti join (:func:`stored_ids_among`). After
+    in the batch take part in the anti join (:func:`keys_present`). After
     the per-run dedup an id occurs at most once per run (NULL included), so
     the window over ids holds at most one row per run.
     """
-    known = stored_ids_among(bronze, batch, max_broadcast_ids)
+    known = keys_present(bronze, batch, "job_id", max_broadcast_ids)
     unseen = batch.join(known, "job_id", "left_anti")
     first_run = F.min("run_id").over(Window.partitionBy("job_id"))
     return (unseen.withColumn("_first_run", first_run)

@@ -15,3 +15,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def keys_present(store: DataFrame, batch: DataFrame, key: str = "job_id",
+                 max_broadcast_keys: int = 5_000_000) -> DataFrame:
+    """Distinct non-NULL ``key`` values of ``batch`` that ``store`` already holds.
+
+    A new batch is small next to the table it is checked against, so its
+    distinct keys are broadcast (after a size check) and the table's key scan
+    is filtered against them where it lies: the large table is never
+    shuffled. A batch above the limit falls back to a shuffled semi join.
+    """
+    keys = batch.select(key).where(F.col(key).isNotNull()).distinct()
+    probe = broadcast_if_small(keys, max_broadcast_keys)
+    return store.select(key).join(probe, key, "left_semi").distinct()

@@ -128,14 +128,26 @@ def ingest_load_counts(spark: SparkSession, data_dir: str,
 def fetch_progress(pages: DataFrame, watchlist: DataFrame,
                    max_pages: int = MAX_PAGES) -> DataFrame:
     """Per accepted page: results held and the running total within its run,
-    in order of employer search order, then page."""
+    in order of employer search order, then page.
+
+    The running total is built in two levels so that no task holds a whole
+    run's pages: a running sum within each employer, plus the sum of the
+    employers searched before it (one row per employer).
+    """
     accepted = accepted_pages(pages, watchlist, max_pages)
-    w = (Window.partitionBy("run_id").orderBy("company_ord", "page")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     counted = accepted.select("run_id", "company_name_searched", "company_ord", "page",
                               F.size("results").cast("long").alias("results"))
-    return counted.select("run_id", "company_name_searched", "page", "results",
-                          F.sum("results").over(w).alias("running_total"))
+    in_employer = (Window.partitionBy(*RUN_EMPLOYER).orderBy("page")
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    within = counted.withColumn("_within", F.sum("results").over(in_employer))
+    totals = counted.groupBy(*RUN_EMPLOYER, "company_ord").agg(F.sum("results").alias("_t"))
+    before = (Window.partitionBy("run_id").orderBy("company_ord")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select(*RUN_EMPLOYER, F.coalesce(F.sum("_t").over(before), F.lit(0))
+                            .alias("_offset"))
+    return (within.join(offsets, RUN_EMPLOYER)
+            .select("run_id", "company_name_searched", "page", "results",
+                    (F.col("_offset") + F.col("_within")).alias("running_total")))
 
 
 def page_fetch_counts(spark: SparkSession, data_dir: str,

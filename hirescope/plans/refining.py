@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from hirescope.functions import classify_domain, classify_seniority, clean_title, is_usable_title
 from hirescope.operators.refine import refine_fates, refine_rows
+from hirescope.operators.sizing import keys_present
 from hirescope.plans.pipeline import refined_silver
 from hirescope.rules import DEFAULT_MARK
 from hirescope.sources.inputs import read_input
@@ -58,7 +59,7 @@ def backfill(late: DataFrame, silver: ParquetTable,
     what :func:`backfill_late_rows` appends.
     """
     refined = refine_rows(late, processed_at)
-    held = silver.read().select("job_id").where(F.col("job_id").isNotNull()).distinct()
+    held = keys_present(silver.read(), refined)
     return refined.join(held, "job_id", "left_anti").select(*refined.columns)
 
 
