@@ -232,3 +232,22 @@ def rolling_three_months(gold: DataFrame) -> DataFrame:
 def rolling_quarter_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling_three_months(_gold(spark, data_dir))
 
+
+
+def concentration(gold: DataFrame) -> DataFrame:
+    """Per employer-month: technical domains hired in, total postings, the
+    Herfindahl index of the domain counts (1 = a single domain, 1/n = an even
+    spread over n) and the largest domain's share, both unrounded."""
+    per = gold.groupBy("company_clean", "year_month").agg(
+        F.count(F.lit(1)).alias("domains"),
+        F.sum("job_count").alias("postings"),
+        F.sum(F.col("job_count") * F.col("job_count")).alias("_sq"),
+        F.max("job_count").alias("_top"))
+    return per.select("company_clean", "year_month", "domains", "postings",
+                      (F.col("_sq") / (F.col("postings") * F.col("postings"))).alias("hhi"),
+                      (F.col("_top") / F.col("postings")).alias("top_share"))
+
+
+def domain_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated each employer's technical hiring is, month by month."""
+    return concentration(_gold(spark, data_dir))

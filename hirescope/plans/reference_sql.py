@@ -764,3 +764,10 @@ SELECT company_name_searched, company, CAST(count(*) AS BIGINT) AS postings,
          AS matches_searched
 FROM bronze_postings GROUP BY company_name_searched, company
 """
+
+DOMAIN_CONCENTRATION_SQL = over_final_gold("""
+SELECT company_clean, year_month, CAST(count(*) AS BIGINT) AS domains,
+       CAST(sum(job_count) AS BIGINT) AS postings,
+       sum(job_count * job_count) / (sum(job_count) * sum(job_count)) AS hhi,
+       max(job_count) / sum(job_count) AS top_share
+FROM gold GROUP BY company_clean, year_month""")

@@ -20,6 +20,11 @@ def test_dashboard_matches_reference(spark, sf_mid, query, sql):
     assert_same(query(spark, sf_mid), duck(sf_mid), sql, ordered=True)
 
 
+def test_domain_concentration(spark, sf_mid):
+    assert_same(dashboard.domain_concentration(spark, sf_mid), duck(sf_mid),
+                ref.DOMAIN_CONCENTRATION_SQL)
+
+
 def test_coverage(spark, sf_mid):
     assert_same(dashboard.gold_company_coverage(spark, sf_mid), duck(sf_mid),
                 ref.GOLD_COMPANY_COVERAGE_SQL)
