@@ -51,6 +51,8 @@ def test_near_duplicates_against_exact_pairs(spark):
 
 
 def test_near_duplicates_small_cases(spark):
+    # made-up descriptions: copies, a one-word edit with odd case and spacing,
+    # an unrelated text, too few words and a NULL
     rows = [
         ("a", "one two three four five six seven eight nine ten"),
         ("b", "one two three four five six seven eight nine ten"),
