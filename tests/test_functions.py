@@ -134,3 +134,26 @@ def test_exact_share_rounds_half_up_from_the_fraction(spark):
         expected = math.floor((20000 * k + n) / (2 * n)) / 10000
         assert s == expected, (k, n, s)
     assert dict(((r[0], r[1]), r[2]) for r in got)[(57, 800)] == 0.0713
+
+
+def test_whole_word_domain_rules(spark):
+    from hirescope.functions import classify_whole_words
+    cases = [("sales associate", "gtm"), ("retail supervisor", "other"),
+             ("engineering manager", "gtm"), ("manager, software engineering", "engineering"),
+             ("director of engineering", "other"), ("sr. data engineer", "data_ai"),
+             ("ai/ml engineer", "data_ai"), ("5g network planner", "networking"),
+             ("cloud-native developer", "cloud_infra")]
+    df = spark.createDataFrame([(t,) for t, _ in cases], "t string")
+    got = [r[0] for r in df.select(classify_whole_words(F.col("t"))).collect()]
+    assert got == [d for _, d in cases]
+
+
+def test_keyword_features_separate_words_from_substrings(spark):
+    from hirescope.operators.learning import keyword_model
+    stage = keyword_model("y", "seniority", ["sr.", "head of", "cto"])[0]
+    df = spark.createDataFrame([("sr. engineer",), ("director",), ("cto",), ("srx engineer",)],
+                               "title_clean string")
+    got = [tuple(r) for r in stage.transform(df).select(
+        "kw_any_0", "kw_word_0", "kw_any_2", "kw_word_2").collect()]
+    assert got == [(1.0, 1.0, 0.0, 0.0), (0.0, 0.0, 1.0, 0.0), (0.0, 0.0, 1.0, 1.0),
+                   (0.0, 0.0, 0.0, 0.0)]
