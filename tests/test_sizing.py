@@ -27,3 +27,22 @@ def test_keys_present_same_answer_either_way(spark):
     shuffled = sorted(r[0] for r in keys_present(store, batch, max_broadcast_keys=1).collect())
     assert probed == shuffled == ["1", "4"]
     assert "BroadcastHashJoin" in _plan(keys_present(store, batch))
+
+
+def test_hot_id_is_combined_before_the_shuffle(spark):
+    import datetime as dt
+
+    from hirescope.operators.refine import keep_earliest_per_id
+    t0 = dt.datetime(2026, 1, 1)
+    # made-up rows: one id holds a third of them, NULL ids another third
+    rows = ([("hot", f"title {i}", t0 + dt.timedelta(seconds=i)) for i in range(300)]
+            + [(None, f"null {i}", t0 + dt.timedelta(seconds=i)) for i in range(300)]
+            + [(str(i), f"other {i}", t0) for i in range(300)])
+    df = spark.createDataFrame(rows, "job_id string, job_title string, extracted_at timestamp_ntz")
+    kept = keep_earliest_per_id(df.repartition(8))
+    got = {r["job_id"]: r["job_title"] for r in kept.collect()}
+    assert len(got) == 302 and got["hot"] == "title 0" and got[None] == "null 0"
+    plan = _plan(kept)
+    # a partial aggregate runs before the exchange on job_id
+    before_exchange = plan.split("Exchange hashpartitioning(job_id")[1]
+    assert "Aggregate" in before_exchange
