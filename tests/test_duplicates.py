@@ -68,3 +68,25 @@ def test_near_duplicates_small_cases(spark):
     assert abs(got[("a", "c")] - 7 / 9) < 1e-12
     assert abs(got[("b", "c")] - 7 / 9) < 1e-12
     assert set(got) == {("a", "b"), ("a", "c"), ("b", "c")}
+
+
+def test_repost_ordering_runs_on_bucket_aggregates(spark):
+    import contextlib
+    import io
+    import re
+    t0 = dt.datetime(2026, 1, 1)
+    # made-up postings of one employer, title and location
+    rows = [(str(i), "Acme", "qa lead", "City", t0 + dt.timedelta(days=i)) for i in range(50)]
+    df = spark.createDataFrame(rows, "job_id string, company_name_searched string, "
+                                     "title_clean string, location string, created timestamp_ntz")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        repost_chains(df).explain()
+    # the ordered pass's exchange (per employer, title, location) reads the
+    # bucket-level aggregate, not the postings
+    shape = (r"Exchange hashpartitioning\(company_name_searched#\d+, _title#\d+, "
+             r"location#\d+, \d+\)[^\n]*\n[^\n]*Aggregate\(key=\[company_name_searched#\d+, "
+             r"_title#\d+, location#\d+, _bucket")
+    assert re.search(shape, out.getvalue())
+    got = {r["job_id"]: r["cluster_size"] for r in repost_chains(df).collect()}
+    assert set(got.values()) == {50}
