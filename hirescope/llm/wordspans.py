@@ -62,15 +62,18 @@ def slices(batches: Iterator[pa.RecordBatch], text: str,
             start = stop
 
 
-def spans(data: np.ndarray, offsets: np.ndarray,
-          members: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def spans(data: np.ndarray, offsets: np.ndarray, members: np.ndarray,
+          cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all maximal runs of ``members`` bytes within a text,
-    and the index of each text's first run (with the number of runs last)."""
+    and the index of each text's first run (with the number of runs last). Runs
+    also end before the positions ``cuts``."""
     inside = members[data]
     opens, closes = inside.copy(), inside.copy()
     opens[1:] &= ~inside[:-1]
     closes[:-1] &= ~inside[1:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
+    if cuts is not None:
+        edges = np.concatenate([edges, cuts])
     opens[edges] = inside[edges]
     closes[edges - 1] = inside[edges - 1]
     starts = np.flatnonzero(opens)
