@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm import near_copies, packing, token_files
+from hirescope.llm import near_copies, packing, passages, repeated_lines, token_files
 from hirescope.workspace import new_run_dir
 
 
@@ -32,3 +32,21 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(_table(spark, data_dir, "documents"), end_id=1).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset", "source")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document stands in the benchmark, and in which items."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = passages.find_passages(docs, _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+
+
+def repeated_line_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that many documents repeat."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_lines.drop_repeated_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped",
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

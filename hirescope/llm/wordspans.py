@@ -96,22 +96,21 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return of(_BASE), of(pow(_BASE, -1, 1 << 64))
 
 
-@lru_cache(maxsize=2)
-def _letters(fold_case: bool) -> np.ndarray:
+@lru_cache(maxsize=4)
+def _letters(seed: int) -> np.ndarray:
     codes = np.arange(256)
-    if fold_case:
-        codes[65:91] += 32
-    return mix(codes.astype(np.uint64) + np.uint64(1))
+    codes[65:91] += 32
+    return mix(codes.astype(np.uint64) + np.uint64(1 + 256 * seed))
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
-                fold_case: bool = True) -> np.ndarray:
-    """A 64-bit hash of each span's bytes; ``fold_case`` lower-cases A-Z."""
+                seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each span's bytes, with A-Z lower-cased."""
     if not len(starts):
         return np.zeros(0, np.uint64)
     powers, inverses = _powers(1 << max(16, int(len(data)).bit_length()))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_letters(fold_case)[data] * powers[:len(data)], out=sums[1:])
+    np.cumsum(_letters(seed)[data] * powers[:len(data)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts])
 
 
