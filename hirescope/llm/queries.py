@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm import near_copies, packing, passages, repeated_lines, token_files
+from hirescope.llm import (near_copies, near_vectors, packing, passages, repeated_lines,
+                           token_files, warc)
 from hirescope.workspace import new_run_dir
 
 
@@ -50,3 +51,15 @@ def repeated_line_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_lines.drop_repeated_lines(docs).select(
         "doc_id", "n_lines", "n_dropped",
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages as WARC archives and reads them back."""
+    folder = f"{new_run_dir(spark, 'archives')}/warc"
+    warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(spark, folder)
+
+
+def near_vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and groups of embeddings of equal label with a cosine of at least 0.93."""
+    return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"), 0.93)
