@@ -3,11 +3,12 @@ tables of ``data_dir`` and returns its result with digests of texts, ids and spa
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm import (near_copies, near_vectors, packing, passages, repeated_lines,
-                           token_files, warc)
+from hirescope.llm import (near_copies, near_vectors, packing, passages, quality, repeated_lines,
+                           token_files, toxicity, warc)
+from hirescope.llm.labelled import labelled_sample, remainder
 from hirescope.workspace import new_run_dir
 
 
@@ -63,3 +64,24 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vector_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of embeddings of equal label with a cosine of at least 0.93."""
     return near_vectors.near_vectors(_table(spark, data_dir, "embeddings"), 0.93)
+
+
+def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; one third of the labels is held out."""
+    docs, held_out = _table(spark, data_dir, "documents").select("doc_id", "text"), remainder(3) == 1
+    lexicon = toxicity.learn_lexicon(
+        labelled_sample(docs, _table(spark, data_dir, "labels"), "toxic", ~held_out))
+    return _verdicts(toxicity.score_toxicity(docs, lexicon), held_out, 0.7)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document; one fifth of the labels is held out."""
+    docs, held_out = _table(spark, data_dir, "documents").select("doc_id", "text"), remainder(5) == 0
+    model = quality.learn_quality(
+        labelled_sample(docs, _table(spark, data_dir, "labels"), "quality", ~held_out))
+    return _verdicts(quality.score_quality(docs, model), held_out, 0.3)
