@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm import (near_copies, near_vectors, packing, passages, quality, repeated_lines,
-                           token_files, toxicity, warc)
+from hirescope.llm import (near_copies, near_vectors, packing, passages, private_data, quality,
+                           repeated_lines, token_files, toxicity, warc)
 from hirescope.llm.labelled import labelled_sample, remainder
-from hirescope.workspace import new_run_dir
+from hirescope.workspace import new_run_dir, shared_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -85,3 +85,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.learn_quality(
         labelled_sample(docs, _table(spark, data_dir, "labels"), "quality", ~held_out))
     return _verdicts(quality.score_quality(docs, model), held_out, 0.3)
+
+
+def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data and credentials in every document."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    shared_dir(spark)
+    found = private_data.find_private_data(docs, private_data.learn_spans(docs))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *[F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+                    for kind in private_data.PATTERNS],
+        F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
