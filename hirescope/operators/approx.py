@@ -1,50 +1,18 @@
-"""Approximate heavy hitters with a bounded shuffle.
-
-Each task counts its own rows exactly and forwards only the items above a
-small fraction of its row count; the forwarded partial counts are summed
-across tasks. An item's estimate is at most its true count and falls short by
-at most ``slack`` times the total row count, while the shuffle carries at most
-``1 / slack`` items per task, however many distinct items there are.
-"""
+"""Approximate heavy hitters from Spark's frequent-items sketch."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def _local_heavy(column: str, slack: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        rows = 0
-        for pdf in batches:
-            values = pdf[column]
-            rows += len(values)
-            counts.update(values.value_counts(dropna=False).to_dict())
-        floor = slack * rows
-        kept = [(k, v) for k, v in counts.items() if v > floor]
-        if kept:
-            yield pd.DataFrame({"item": [k if isinstance(k, str) else None for k, _ in kept],
-                                "count": [int(v) for _, v in kept]})
-    return run
-
 
-def frequent_items(df: DataFrame, column: str, k: int, slack: float = 0.0005) -> DataFrame:
-    """The ``k`` items with the largest estimated counts, largest first.
 
-    Returns ``column`` and ``estimate``. Every estimate is within
-    ``slack * n`` of the true count (n = rows of ``df``), so any item whose
-    true count beats the k-th largest by more than ``2 * slack * n`` is listed.
-    """
-    schema = T.StructType([T.StructField("item", T.StringType()),
-                           T.StructField("count", T.LongType())])
-    partial = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _local_heavy(column, slack), schema)
-    merged = partial.groupBy("item").agg(F.sum("count").alias("estimate"))
-    return (merged.orderBy(F.desc("estimate"), F.asc("item")).limit(k)
-            .select(F.col("item").alias(column), "estimate"))
+def frequent_items(df: DataFrame, column: str, k: int, tracked: int = 100_000) -> DataFrame:
+    """The ``k`` items with the largest estimated counts, largest first, as ``column``
+    and ``estimate``. The sketch follows ``tracked`` items, so an estimate is off by at
+    most about ``3.5 / tracked`` of all rows; fewer than ``k`` rows come back only when
+    there are fewer distinct items."""
+    top = df.agg(F.call_function("approx_top_k", F.col(column).cast("string"), F.lit(k),
+                                 F.lit(tracked)).alias("top"))
+    return (top.select(F.explode("top").alias("t"))
+            .select(F.col("t.item").alias(column), F.col("t.count").alias("estimate"))
+            .orderBy(F.desc("estimate"), F.asc(column)))

@@ -215,9 +215,9 @@ def approx_salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_quartiles(silver_view(spark, data_dir))
 
 
-def frequent_titles(silver: DataFrame, k: int = 20, slack: float = 0.0005) -> DataFrame:
+def frequent_titles(silver: DataFrame, k: int = 20) -> DataFrame:
     """The k most frequent titles with estimated counts (see :func:`frequent_items`)."""
-    return frequent_items(silver.select("title_clean"), "title_clean", k, slack).withColumnRenamed(
+    return frequent_items(silver.select("title_clean"), "title_clean", k).withColumnRenamed(
         "estimate", "approx_postings")
 
 

@@ -57,12 +57,20 @@ def test_frequent_items_bounds(spark):
         (f"rare {i}",) for i in range(500)]
     df = spark.createDataFrame(rows, "t string").repartition(7)
     n = len(rows)
-    got = {r[0]: r[1] for r in frequent_items(df, "t", 3, slack=0.0005).collect()}
+    got = {r[0]: r[1] for r in frequent_items(df, "t", 3).collect()}
     assert set(got) == {"hot", "warm", "mild"}
     for title, true in [("hot", 300), ("warm", 120), ("mild", 60)]:
         assert true - 0.001 * n <= got[title] <= true
 
 
+def test_frequent_items_of_a_long_tail_fill_the_list(spark):
+    # made up: one hot title and 5,000 titles that occur once
+    df = spark.range(10_000).selectExpr("if(id < 5000, 'hot', concat('rare ', id)) AS t")
+    got = frequent_items(df, "t", 20).collect()
+    assert len(got) == 20 and tuple(got[0]) == ("hot", 5000)
+    assert all(abs(r["estimate"] - 1) <= 5 for r in got[1:])
+
+
 def test_approx_top_titles_against_exact(spark, folder):
     silver = silver_view(spark, folder)
     n = silver.count()
