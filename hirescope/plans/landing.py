@@ -181,24 +181,15 @@ def top_categories(spark: SparkSession, data_dir: str, k: int = 10,
     return categories_per_run(flatten_search_pages(spark, data_dir, max_pages), k)
 
 
-def gaps(pages: DataFrame, watchlist: DataFrame, max_pages: int = MAX_PAGES,
-         max_listed: int = 100_000) -> DataFrame:
+def gaps(pages: DataFrame, watchlist: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Per run, listed employers with no extracted row, and how many pages landed for them.
 
-    Each run is expected to search every listed employer, so the watch list (a
-    short configured list, size-checked) is attached to each run as an array
-    and exploded.
+    Each run is expected to search every listed employer, so every run meets the
+    whole watch list, whatever its length.
     """
-    listed = watchlist.select("company_name_searched", "company_ord").limit(max_listed + 1)
-    entries = listed.collect()
-    if len(entries) > max_listed:
-        raise ValueError(f"watch list longer than {max_listed} employers")
-    expected = F.array(*[F.struct(F.lit(r[0]).alias("company_name_searched"),
-                                  F.lit(r[1]).cast("int").alias("company_ord"))
-                         for r in entries]) if entries else F.array()
     runs = pages.select("run_id").distinct()
-    grid = runs.select("run_id", F.explode(expected).alias("w")).select(
-        "run_id", "w.company_name_searched", "w.company_ord")
+    grid = runs.crossJoin(watchlist.select("company_name_searched",
+                                           F.col("company_ord").cast("int")))
     extract = extract_postings(pages, watchlist, max_pages)
     yielded = extract.select(*RUN_EMPLOYER).distinct()
     landed = (distinct_pages(pages).groupBy(*RUN_EMPLOYER)
