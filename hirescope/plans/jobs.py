@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hirescope.operators.gold import gold_rows
+from hirescope.operators.gold import filter_tech, gold_rows
 from hirescope.operators.pages import conform_bronze, extract_postings, new_postings
 from hirescope.operators.refine import refine_rows
 from hirescope.rules import DOMAIN_DEFAULT, MAX_PAGES, domain_labels_in_order
@@ -81,11 +81,12 @@ def refine(bronze: ParquetTable, silver: ParquetTable,
     """
     mark = high_water_mark(silver)
     new_rows = rows_after(bronze.read(), mark)
+    read = new_rows.count()
     batch = refine_rows(new_rows, processed_at).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if batch.isEmpty():
             log.info("Silver is up to date after %s", mark)
-            return RefineReport(mark=mark)
+            return RefineReport(mark=mark, read=read)
         # Row count and postings per domain are gathered while writing.
         labels = domain_labels_in_order() + [DOMAIN_DEFAULT]
         obs = Observation("refined")
@@ -98,15 +99,18 @@ def refine(bronze: ParquetTable, silver: ParquetTable,
         domains = sorted(((label, seen[label]) for label in labels if seen[label]),
                          key=lambda kv: (-kv[1], kv[0]))
         log.info("refined %d rows after %s: %s", loaded, mark, domains)
-        return RefineReport(mark=mark, loaded=loaded, written=True, domains=domains)
+        return RefineReport(mark=mark, read=read, loaded=loaded, written=True, domains=domains)
     finally:
         batch.unpersist()
 
 
 def publish(silver: ParquetTable, gold: GoldTable) -> PublishReport:
-    """Recompute Gold from all of Silver and replace the months it covers."""
+    """Recompute Gold from all of Silver and replace the months it covers. Without a
+    technical posting in Silver, nothing is written."""
+    if filter_tech(silver.read()).isEmpty():
+        return PublishReport()
     rows = gold_rows(silver.read())
     obs = Observation("published")
     gold.replace_months(rows.observe(obs, F.count(F.lit(1)).alias("rows")))
     count = obs.get["rows"]
-    return PublishReport(rows=count, written=count > 0)
+    return PublishReport(rows=count, written=True)

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,19 +18,24 @@ from hirescope import schemas
 from hirescope.rules import DEFAULT_MARK
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder exists, through the Hadoop file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def path_has_data(spark: SparkSession, path: str) -> bool:
-    """Whether a table folder has been written, through the Hadoop file system."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
-    except AttributeError:
-        try:
-            spark.read.format("parquet").load(path).schema
+    """Whether a table folder holds a data file. An empty folder, as an aborted or an
+    empty first write leaves it, has none and reads as an empty table."""
+    if not path_exists(spark, path):
+        return False
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    while files.hasNext():
+        found = files.next().getPath()
+        if not found.getName().startswith(("_", ".")) and "/_temporary/" not in found.toString():
             return True
-        except AnalysisException:
-            return False
+    return False
 
 
 @dataclass
@@ -150,12 +154,6 @@ def rows_after(bronze: DataFrame, mark: dt.datetime) -> DataFrame:
     return bronze.where(F.col("extracted_at") > ntz_literal(mark))
 
 
-def mark_frame(spark: SparkSession, mark: dt.datetime) -> DataFrame:
-    """The mark as a one-row DataFrame with a ``timestamp_ntz`` column."""
-    return spark.createDataFrame([(mark,)], T.StructType([
-        T.StructField("mark", T.TimestampNTZType())]))
-
-
 def ntz_literal(value: dt.datetime):
     """A wall-clock datetime as a ``timestamp_ntz`` literal, independent of any zone."""
     return F.lit(value.isoformat(sep=" ")).cast(T.TimestampNTZType())
@@ -175,7 +173,7 @@ def create_tables(spark: SparkSession, root: str) -> dict:
     }
     layouts = {"bronze": schemas.BRONZE, "silver": schemas.SILVER, "gold": schemas.GOLD}
     for name, table in tables.items():
-        if not path_has_data(spark, table.path):
+        if not path_exists(spark, table.path):
             empty = spark.createDataFrame([], layouts[name])
             writer = empty.write.mode("errorifexists")
             if name == "gold":

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from hirescope import schemas
 from hirescope.operators.gold import gold_rows
 from hirescope.operators.pages import extract_postings
-from hirescope.plans import jobs
+from hirescope.plans import jobs, landing
 from hirescope.plans.dashboard import demand_in_month, dominant_in_month, hirers_in
 from hirescope.sources.tables import GoldTable, ParquetTable, high_water_mark
 
@@ -182,3 +182,26 @@ def test_gold_seed_months_are_replaced_not_copied(spark):
     assert got == [("alpha", "2026-01", 1), ("beta", None, 5), ("beta", "2026-02", 2)]
     # the stored rows themselves are untouched
     assert spark.read.parquet(seed_path).count() == 3
+
+
+def test_empty_silver_folder_is_an_empty_table(spark):
+    folder = _folder()
+    silver = ParquetTable(spark, folder, schemas.SILVER, merge_columns=True)
+    assert os.listdir(folder) == []
+    assert silver.read().count() == 0
+    assert high_water_mark(silver) == dt.datetime(2000, 1, 1)
+
+
+def test_publishing_without_technical_postings_changes_nothing(spark):
+    silver = ParquetTable(spark, os.path.join(_folder(), "silver"), schemas.SILVER)
+    gold = GoldTable(spark, os.path.join(_folder(), "gold"))
+    assert jobs.publish(silver, gold) == jobs.PublishReport(rows=0, written=False)
+    assert not gold.exists() and gold.read().count() == 0
+
+
+def test_watch_list_of_any_length_is_compared(spark):
+    pages = spark.createDataFrame(
+        [(1, "firm 0", 1, dt.datetime(2026, 1, 1), 500, None)], schemas.SEARCH_PAGE)
+    listed = spark.range(100_001).selectExpr("concat('firm ', id) AS company_name_searched",
+                                             "cast(id AS int) AS company_ord")
+    assert landing.gaps(pages, listed).count() == 100_001
