@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hirescope.workspace import shared_dir
@@ -26,11 +26,13 @@ def connected_components(links: DataFrame) -> DataFrame:
                                          F.least("a", "b").alias("b")).distinct()
     before = None
     while True:
-        links = _toward_least(_toward_least(links, larger=True), larger=False).checkpoint()
-        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
+        seen = Observation()
+        links = (_toward_least(_toward_least(links, larger=True), larger=False).distinct()
+                 .observe(seen, F.count(F.lit(1)).alias("links"),
+                          F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("digest")).checkpoint())
+        if seen.get == before or not seen.get["links"]:
             break
-        before = state
+        before = seen.get
     return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(links.select("b", "b").distinct()))
 
@@ -44,7 +46,7 @@ def _toward_least(links: DataFrame, larger: bool) -> DataFrame:
     else:
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         moved = links.join(least, "a").select("b", "least").union(least)
-    return moved.toDF("a", "b").where("a <> b").distinct()
+    return moved.toDF("a", "b").where("a <> b")
 
 
 def tiles(rows: DataFrame, size: Column, member: str, limit: int) -> DataFrame:
