@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirescope.workspace import shared_dir
@@ -17,26 +17,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     its smallest node. No links give no rows.
 
     Each pass joins every node to the smallest node near it, first over its
-    larger neighbours and then over its smaller ones, until nothing changes.
+    larger neighbours and then over its smaller ones, until all links are stars.
     The links of a pass are checkpointed in the shared folder, so a lost
     executor costs one pass.
     """
     shared_dir(links.sparkSession)
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"),
-                                         F.least("a", "b").alias("b")).distinct()
-    before = None
-    while True:
-        seen = Observation()
-        links = (_toward_least(_toward_least(links, larger=True), larger=False).distinct()
-                 .observe(seen, F.count(F.lit(1)).alias("links"),
-                          F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("digest")).checkpoint())
-        if seen.get == before or not seen.get["links"]:
-            break
-        before = seen.get
+                                         F.least("a", "b").alias("b")).distinct().checkpoint()
+    while _not_in_stars(links):
+        links = _toward_least(_toward_least(links, larger=True), larger=False).distinct().checkpoint()
     return (links.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(links.select("b", "b").distinct()))
 
 
+def _not_in_stars(links: DataFrame) -> int:
+    """How many nodes have several smaller neighbours, or smaller and larger ones."""
+    ends = (links.select(F.col("a").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger"))
+            .union(links.select("b", F.lit(0), F.lit(1))))
+    return (ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger"))
+            .where("smaller > 1 OR smaller + larger > 1").count())
+
+
 def _toward_least(links: DataFrame, larger: bool) -> DataFrame:
     if larger:
         ends = links.union(links.select("b", "a"))

@@ -108,9 +108,13 @@ def _families(sets: DataFrame) -> DataFrame:
 
 
 def _forest(ids: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:
+    """Every id with the smallest id that its links reach. Tiles that see the same
+    group return the same rows."""
     roots = local_roots(linked)
-    joined = roots != np.arange(len(ids))
-    return pa.record_batch([pa.array(ids[joined]), pa.array(ids[roots[joined]])], ["a", "b"])
+    least = ids.copy()
+    np.minimum.at(least, roots, ids)
+    joined = ids != least[roots]
+    return pa.record_batch([pa.array(ids[joined]), pa.array(least[roots][joined])], ["a", "b"])
 
 
 def _confirmed(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
