@@ -1,7 +1,7 @@
 """Learned labels and estimates from Silver postings, trained with Spark ML.
 
-Training and scoring are distributed: the text pipeline (tokens, hashed term
-frequencies, IDF) and logistic regression run as Spark jobs, and scoring is a
+Training and scoring are distributed: the text pipeline (tokens and hashed term
+frequencies), naive Bayes and decision trees run as Spark jobs, and scoring is a
 ``transform`` over all of Silver. Held-out rows are chosen by a hash of the
 posting id, which is independent of every label and target.
 """
@@ -27,6 +27,8 @@ from pyspark.ml.feature import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirescope.operators.sizing import broadcast_if_small
+
 log = logging.getLogger("hirescope")
 
 
@@ -35,19 +37,9 @@ def held_out(job_id: Column, percent: int = 20) -> Column:
     return F.pmod(F.xxhash64(job_id), F.lit(100)) < percent
 
 
-def role_of(description: Column, title_clean: Column) -> Column:
-    """The base role a posting advertises: the description's lead-in before
-    its first colon when it has one, else the lower-cased title."""
-    lead = F.lower(F.trim(F.substring_index(description, ":", 1)))
-    has_lead = description.contains(":") & (F.length(lead) > 0)
-    return F.when(has_lead, lead).otherwise(title_clean)
-
-
 def text_features(df: DataFrame) -> DataFrame:
-    """Adds ``text``: title and advertised role, the inputs of the text pipeline."""
-    text = F.concat_ws(" ", F.col("title_clean"),
-                       role_of(F.col("description"), F.col("title_clean")))
-    return df.withColumn("text", F.coalesce(text, F.lit("")))
+    """Adds ``text``: the lower-cased title, the input of the text pipeline."""
+    return df.withColumn("text", F.coalesce("title_clean", F.lit("")))
 
 
 @dataclass
@@ -160,88 +152,52 @@ def _has_salary_range() -> Column:
     return (lo.isNotNull() & ~F.isnan(lo) & hi.isNotNull() & ~F.isnan(hi) & (lo <= hi))
 
 
-def _medians(rows: DataFrame, keys: list[str], name: str, min_rows: int,
-             accuracy: int) -> DataFrame:
-    return (rows.groupBy(*keys)
-            .agg(F.percentile_approx("target", 0.5, accuracy).alias(name),
-                 F.count(F.lit(1)).alias(f"{name}_n"))
-            .where(F.col(f"{name}_n") >= min_rows).drop(f"{name}_n"))
+#: Groups whose median midpoint is learned, coarsest first.
+LEVELS = [["capability_domain"], ["capability_domain", "seniority"], ["title_clean"]]
+#: The coarser estimate weighs as much as this many examples of a group.
+PRIOR = 10
 
 
-# Candidate levels of detail for salary medians, finest first, with the
-# number of training examples a group needs before its median is used.
-DETAILED_LEVELS = ([["role", "seniority"], ["role"], ["capability_domain", "seniority"],
-                    ["capability_domain"]], 10)
-COARSE_LEVELS = ([["capability_domain", "seniority"], ["capability_domain"]], 5)
+def _medians(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.percentile_approx("target", 0.5, 10_000).alias(name),
+                                   F.count(F.lit(1)).alias(f"{name}_n"))
 
 
-def fit_midpoint_medians(train: DataFrame, levels=DETAILED_LEVELS, accuracy: int = 10_000):
-    """Conditional medians of the salary midpoint at the given levels of
-    detail. The median minimises absolute error, and the finest level with
-    enough examples wins when scoring."""
-    keys_list, min_rows = levels
-    tables = []
-    for i, keys in enumerate(keys_list):
-        name = f"m_{i}"
-        tables.append((keys, _medians(train, keys, name, min_rows, accuracy), name))
-    overall = train.agg(F.percentile_approx("target", 0.5, accuracy).alias("m_all"))
-    return tables, overall
+def fit_midpoint_medians(train: DataFrame) -> tuple[list[DataFrame], float | None]:
+    """Median salary midpoints per group of each level, and over all rows. The
+    median minimises absolute error. Small tables are marked for broadcast, so
+    that scoring does not shuffle all postings on a few domains."""
+    tables = [broadcast_if_small(_medians(train, keys, f"m_{i}")) for i, keys in enumerate(LEVELS)]
+    return tables, train.agg(F.percentile_approx("target", 0.5, 10_000)).first()[0]
 
 
-def score_midpoints(rows: DataFrame, tables, overall: DataFrame) -> DataFrame:
-    """Attach ``predicted_midpoint`` from the finest level that has a median.
-
-    The median tables hold one row per role or domain, far fewer than the
-    postings; they are joined by key (the planner broadcasts them when small).
-    """
-    out = rows
-    for keys, table, _ in tables:
-        out = out.join(table, keys, "left")
-    # The overall median is one number; it travels as a literal.
-    out = out.withColumn("m_all", F.lit(overall.first()["m_all"]))
-    pred = F.coalesce(*[F.col(name) for _, _, name in tables], F.col("m_all"))
-    return out.withColumn("predicted_midpoint", F.greatest(pred, F.lit(0.01)))
-
-
-def _mae(scored: DataFrame) -> float:
-    value = scored.agg(F.avg(F.abs(F.col("predicted_midpoint") - F.col("target")))).first()[0]
-    return float(value) if value is not None else float("inf")
+def score_midpoints(rows: DataFrame, tables: list[DataFrame], overall: float | None) -> DataFrame:
+    """Adds ``predicted_midpoint``: the overall median, drawn at each finer level
+    towards the group's own median, the more so the more examples the group has."""
+    estimate = F.lit(overall).cast("double")
+    for i, (keys, table) in enumerate(zip(LEVELS, tables)):
+        rows = rows.join(table, keys, "left")
+        median, n = F.col(f"m_{i}"), F.col(f"m_{i}_n")
+        estimate = F.coalesce((n * median + PRIOR * estimate) / (n + PRIOR), estimate)
+    return rows.withColumn("predicted_midpoint", F.greatest(estimate, F.lit(0.01)))
 
 
 def estimate_midpoints(silver: DataFrame) -> tuple[DataFrame, EstimatorReport]:
-    """Train on postings stating a salary range outside the hold-out; score all.
-
-    The level of detail (role and seniority, or domain and seniority) is
-    chosen on a validation split inside the training rows: fine groups win
-    when there are enough examples per role, coarse ones when there are not.
-    """
-    base = silver.withColumn("role", role_of(F.col("description"), F.col("title_clean")))
-    examples = (base.where(_has_salary_range())
+    """Train on postings stating a salary range outside the hold-out; score all."""
+    examples = (silver.where(_has_salary_range())
                 .withColumn("target", (F.col("salary_min") + F.col("salary_max")) / 2)
                 .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        train = examples.where(~held_out(F.col("job_id")))
-        test = examples.where(held_out(F.col("job_id")))
-        inner_valid = F.pmod(F.xxhash64(F.col("job_id"), F.lit("validation")), F.lit(4)) == 0
-        fit_rows, valid_rows = train.where(~inner_valid), train.where(inner_valid)
-        scores = {}
-        for name, levels in (("detailed", DETAILED_LEVELS), ("coarse", COARSE_LEVELS)):
-            tables, overall = fit_midpoint_medians(fit_rows, levels)
-            scores[name] = _mae(score_midpoints(valid_rows, tables, overall))
-        chosen = DETAILED_LEVELS if scores["detailed"] <= scores["coarse"] else COARSE_LEVELS
-        tables, overall = fit_midpoint_medians(train, chosen)
-        scored_test = score_midpoints(test, tables, overall)
-        domain_median = _medians(train, ["capability_domain"], "baseline", 1, 10_000)
-        judged = scored_test.join(domain_median, "capability_domain", "left")
+        tables, overall = fit_midpoint_medians(examples.where(~held_out(F.col("job_id"))))
+        judged = score_midpoints(examples.where(held_out(F.col("job_id"))), tables, overall)
         row = judged.agg(
             F.count(F.lit(1)).alias("n"),
             F.avg(F.abs(F.col("predicted_midpoint") - F.col("target"))).alias("model"),
-            F.avg(F.abs(F.coalesce(F.col("baseline"), F.col("m_all")) - F.col("target")))
+            F.avg(F.abs(F.coalesce(F.col("m_0"), F.lit(overall)) - F.col("target")))
             .alias("baseline")).first()
         report = EstimatorReport(int(row["n"]), float(row["model"] or 0.0),
                                  float(row["baseline"] or 0.0))
-        log.info("%s (validation MAE %s)", report, scores)
+        log.info("%s", report)
     finally:
         examples.unpersist()
-    scored = score_midpoints(base, tables, overall)
-    return scored.select("job_id", "predicted_midpoint"), report
+    return score_midpoints(silver, tables, overall).select("job_id", "predicted_midpoint"), report

@@ -43,14 +43,15 @@ def page_acceptance(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     Pages 1..k of a run and employer are accepted, where page k+1 is the first
     page number that is not good; an absent page number counts as not good.
     A page is accepted when every page number up to it landed and is good,
-    which a running count of good pages in page order detects.
+    which a running count of good pages in page order detects. Numbers below 1 do
+    not count.
     """
     w = (Window.partitionBy(*RUN_EMPLOYER).orderBy("page")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     good = is_good_page()
     return (pages
             .withColumn("good", F.coalesce(good, F.lit(False)))
-            .withColumn("_good_so_far", F.sum(F.col("good").cast("int")).over(w))
+            .withColumn("_good_so_far", F.sum((F.col("good") & (F.col("page") >= 1)).cast("int")).over(w))
             .withColumn("accepted", F.col("good") & (F.col("page") >= 1)
                         & (F.col("page") <= max_pages)
                         & (F.col("_good_so_far") == F.col("page")))

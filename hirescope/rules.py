@@ -30,7 +30,7 @@ DOMAIN_RULES = [
     ("gtm", ["sales", "presales", "solutions architect", "account", "product manager",
              "product owner", " manager", "business development", "ventes"]),
     ("engineering", ["engineer", "developer", "software", "programmer", "architect", "platform",
-                     "qa", "test", "software engineer", "backend", "frontend", "developer",
+                     "qa", "test", "software engineer", "backend", "frontend",
                      "platform engineer", "technical", "implementation", "UI", "deployment",
                      "migration", "IT"]),
     ("support_services", ["support", "service delivery", "field service", "technician",
