@@ -1,13 +1,15 @@
-"""Command line for the three batch jobs.
+"""Command line for the batch jobs.
 
     python -m hirescope ingest  --pages P --watchlist W --bronze B
     python -m hirescope refine  --bronze B --silver S
+    python -m hirescope repair  --late L --silver S
     python -m hirescope publish --silver S --gold G
 
 On a cluster, submit ``hirescope/__main__.py`` with the package on ``--py-files``.
 
 Paths are Parquet folders (or files for inputs); ``--pages-json`` reads raw
 landed responses laid out as run_id=/company_name_searched=/page= folders.
+``--late`` holds Bronze rows that arrived after newer ones were refined.
 Each command prints its run counts as one JSON line.
 """
 
@@ -18,7 +20,7 @@ import json
 import sys
 
 from hirescope import schemas
-from hirescope.plans import jobs
+from hirescope.plans import jobs, refining
 from hirescope.sources.inputs import scan_pages, scan_pages_json
 from hirescope.sources.tables import GoldTable, ParquetTable
 from hirescope.workspace import build_session
@@ -37,6 +39,9 @@ def _parser() -> argparse.ArgumentParser:
     refine = sub.add_parser("refine", help="refine new Bronze rows into Silver")
     refine.add_argument("--bronze", required=True)
     refine.add_argument("--silver", required=True)
+    repair = sub.add_parser("repair", help="append late Bronze rows that refine runs missed to Silver")
+    repair.add_argument("--late", required=True)
+    repair.add_argument("--silver", required=True)
     publish = sub.add_parser("publish", help="publish Silver into Gold, replacing months")
     publish.add_argument("--silver", required=True)
     publish.add_argument("--gold", required=True)
@@ -52,13 +57,17 @@ def main(argv: list[str] | None = None) -> dict:
         watchlist = spark.read.schema(schemas.WATCHLIST).parquet(args.watchlist)
         bronze = ParquetTable(spark, args.bronze, schemas.BRONZE, merge_columns=True)
         report = jobs.ingest(pages, watchlist, bronze, args.max_pages)
-        result = {"loaded": report.loaded, "written": report.written}
+        result = {"loaded": report.loaded, "written": report.written, "runs": report.runs}
     elif args.command == "refine":
         bronze = ParquetTable(spark, args.bronze, schemas.BRONZE, merge_columns=True)
         silver = ParquetTable(spark, args.silver, schemas.SILVER, merge_columns=True)
         report = jobs.refine(bronze, silver)
-        result = {"mark": str(report.mark), "loaded": report.loaded,
+        result = {"mark": str(report.mark), "read": report.read, "loaded": report.loaded,
                   "written": report.written, "domains": dict(report.domains)}
+    elif args.command == "repair":
+        late = ParquetTable(spark, args.late, schemas.BRONZE, merge_columns=True)
+        silver = ParquetTable(spark, args.silver, schemas.SILVER, merge_columns=True)
+        result = {"appended": refining.repair(late.read(), silver).count()}
     else:
         silver = ParquetTable(spark, args.silver, schemas.SILVER, merge_columns=True)
         report = jobs.publish(silver, GoldTable(spark, args.gold))

@@ -144,3 +144,17 @@ def new_postings(batch: DataFrame, bronze: DataFrame,
     return (unseen.withColumn("_first_run", first_run)
             .where(F.col("job_id").isNull() | (F.col("run_id") == F.col("_first_run")))
             .drop("_first_run"))
+
+
+def counts_per_run(accepted: DataFrame, extract: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per run with accepted pages: results fetched, rows extracted, loaded and
+    skipped as already stored."""
+    fetched = accepted.groupBy("run_id").agg(F.sum(F.size("results")).cast("long")
+                                             .alias("results_fetched"))
+    extracted = extract.groupBy("run_id").agg(F.count(F.lit(1)).alias("extracted"))
+    new = loaded.groupBy("run_id").agg(F.count(F.lit(1)).alias("loaded"))
+    return (fetched.join(extracted, "run_id", "left").join(new, "run_id", "left")
+            .select("run_id", "results_fetched",
+                    F.coalesce("extracted", F.lit(0)).alias("extracted"),
+                    F.coalesce("loaded", F.lit(0)).alias("loaded"))
+            .withColumn("skipped_known", F.col("extracted") - F.col("loaded")))

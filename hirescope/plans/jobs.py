@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hirescope.operators.gold import filter_tech, gold_rows
-from hirescope.operators.pages import conform_bronze, extract_postings, new_postings
+from hirescope.operators.pages import (accepted_pages, conform_bronze, counts_per_run,
+                                       extract_postings, new_postings)
 from hirescope.operators.refine import refine_rows
 from hirescope.rules import DOMAIN_DEFAULT, MAX_PAGES, domain_labels_in_order
 from hirescope.schemas import BRONZE_COLUMNS
@@ -27,6 +28,7 @@ log = logging.getLogger("hirescope")
 class IngestReport:
     loaded: int = 0
     written: bool = False
+    runs: list[dict] = field(default_factory=list)
 
 
 @dataclass
@@ -50,11 +52,24 @@ def ingest(pages: DataFrame, watchlist: DataFrame, bronze: ParquetTable,
 
     Runs are processed together with run-order semantics: a stored id is
     skipped, and an id new to Bronze is loaded by the earliest run holding it.
-    Nothing is written when no row is new.
+    Nothing is written when no row is new. The report counts fetched, extracted,
+    loaded and skipped postings of each run.
     """
-    extract = extract_postings(pages, watchlist, max_pages)
-    batch = new_postings(conform_bronze(extract), bronze.read().select("job_id"))
-    return append_batch(batch.select(*BRONZE_COLUMNS), bronze)
+    extract = conform_bronze(extract_postings(pages, watchlist, max_pages)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    batch = new_postings(extract, bronze.read().select("job_id")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = counts_per_run(accepted_pages(pages, watchlist, max_pages), extract, batch)
+        runs = [row.asDict() for row in counts.orderBy("run_id").collect()]
+        loaded = sum(run["loaded"] for run in runs)
+        if loaded:
+            bronze.append(batch.select(*BRONZE_COLUMNS))
+        log.info("loaded %d postings into %s: %s", loaded, bronze.path, runs)
+        return IngestReport(loaded=loaded, written=loaded > 0, runs=runs)
+    finally:
+        batch.unpersist()
+        extract.unpersist()
 
 
 def append_batch(batch: DataFrame, table: ParquetTable) -> IngestReport:

@@ -17,6 +17,7 @@ from hirescope.operators.pages import (
     accepted_pages,
     apply_watchlist,
     conform_bronze,
+    counts_per_run,
     distinct_pages,
     extract_postings,
     new_postings,
@@ -104,18 +105,9 @@ def load_counts(pages: DataFrame, watchlist: DataFrame, bronze: DataFrame,
                 max_pages: int = MAX_PAGES) -> DataFrame:
     """Per run with accepted pages: results fetched, rows extracted, loaded and
     skipped as already stored."""
-    accepted = accepted_pages(pages, watchlist, max_pages)
-    fetched = accepted.groupBy("run_id").agg(F.sum(F.size("results")).cast("long")
-                                             .alias("results_fetched"))
-    extract = extract_postings(pages, watchlist, max_pages)
-    loaded_rows = new_postings(conform_bronze(extract), bronze.select("job_id"))
-    extracted = extract.groupBy("run_id").agg(F.count(F.lit(1)).alias("extracted"))
-    loaded = loaded_rows.groupBy("run_id").agg(F.count(F.lit(1)).alias("loaded"))
-    return (fetched.join(extracted, "run_id", "left").join(loaded, "run_id", "left")
-            .select("run_id", "results_fetched",
-                    F.coalesce("extracted", F.lit(0)).alias("extracted"),
-                    F.coalesce("loaded", F.lit(0)).alias("loaded"))
-            .withColumn("skipped_known", F.col("extracted") - F.col("loaded")))
+    extract = conform_bronze(extract_postings(pages, watchlist, max_pages))
+    return counts_per_run(accepted_pages(pages, watchlist, max_pages), extract,
+                          new_postings(extract, bronze.select("job_id")))
 
 
 def ingest_load_counts(spark: SparkSession, data_dir: str,

@@ -3,8 +3,8 @@
 Silver is append-only. An incremental run (:func:`hirescope.plans.jobs.refine`)
 reads Bronze rows loaded strictly after Silver's mark (its newest
 ``extracted_at``), so a row that arrives with an older load time is never
-read; :func:`late_rows` finds such rows and :func:`backfill` refines them
-without duplicating ids Silver holds.
+read; :func:`late_rows` finds such rows and :func:`repair` refines and appends
+them without duplicating ids Silver holds.
 """
 
 from __future__ import annotations
@@ -18,10 +18,13 @@ from pyspark.sql import types as T
 from hirescope.functions import classify_domain, classify_seniority, clean_title, is_usable_title
 from hirescope.operators.refine import refine_fates, refine_rows
 from hirescope.operators.sizing import keys_present
+from hirescope.plans.jobs import append_batch
 from hirescope.plans.pipeline import refined_silver
 from hirescope.rules import DEFAULT_MARK
+from hirescope.schemas import SILVER
 from hirescope.sources.inputs import read_input
 from hirescope.sources.tables import ParquetTable, high_water_mark, ntz_literal
+from hirescope.workspace import new_run_dir, table_path
 
 INCREMENT = "bronze_increment"
 
@@ -55,14 +58,29 @@ def backfill(late: DataFrame, silver: ParquetTable,
              processed_at: dt.datetime | None = None) -> DataFrame:
     """Refine late rows as one batch and keep those whose id Silver lacks.
 
-    NULL ids never match, so a NULL-id survivor is appended. The result is
-    what :func:`backfill_late_rows` appends.
+    NULL ids never match, so a NULL-id survivor is appended.
     """
     refined = refine_rows(late, processed_at)
     held = keys_present(silver.read(), refined)
     return refined.join(held, "job_id", "left_anti").select(*refined.columns)
 
 
+def repair(late: DataFrame, silver: ParquetTable) -> DataFrame:
+    """Append to Silver what its runs missed of ``late``; returns the rows appended.
+
+    The rows are stored before Silver changes, since they are chosen by the ids that
+    Silver holds now.
+    """
+    rows = ParquetTable(silver.spark, table_path(new_run_dir(silver.spark, "repair"), "rows"),
+                        SILVER, merge_columns=True)
+    missed = backfill(late, silver)
+    append_batch(missed, rows)
+    if not rows.exists():
+        return missed.limit(0)
+    append_batch(rows.read(), silver)
+    return rows.read()
+
+
 def reconcile(bronze_rows: DataFrame) -> DataFrame:
     """Bronze rows of a refine run counted by fate; all three fates always listed."""
     fates = refine_fates(bronze_rows)

@@ -20,3 +20,7 @@ def test_jobs_from_the_command_line(spark):
     assert ids.count() == ids.select("job_id").distinct().count()
     published = main(["publish", "--silver", silver, "--gold", gold])
     assert published["rows"] == spark.read.parquet(gold).count()
+    # Silver holds every usable id by now; the rows without an id count as one posting.
+    assert main(["repair", "--late", bronze, "--silver", silver])["appended"] <= 1
+    ids = spark.read.parquet(silver).where("job_id IS NOT NULL")
+    assert ids.count() == ids.select("job_id").distinct().count()

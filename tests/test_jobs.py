@@ -103,6 +103,12 @@ def test_ingest_skips_stored_ids_and_keeps_null_ids(spark):
 
     first = jobs.ingest(pages(1, [result("1", "one"), result("2", "two")]), watch, bronze)
     second = jobs.ingest(pages(2, [result("2", "edited"), result("3", "three")]), watch, bronze)
+
+    def counts(report):
+        return [tuple(run[c] for c in ("run_id", "results_fetched", "extracted", "loaded", "skipped_known"))
+                for run in report.runs]
+
+    assert counts(first) == [(1, 2, 2, 2, 0)] and counts(second) == [(2, 2, 2, 1, 1)]
     assert (first.loaded, second.loaded) == (2, 1)
     titles = {r["job_id"]: r["job_title"] for r in bronze.read().collect()}
     assert titles == {"1": "one", "2": "two", "3": "three"}
