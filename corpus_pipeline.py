@@ -43,11 +43,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies, once. Documents
+    """The document with the largest id of each group of near copies, once: repeated lines
+    stay in the largest id, too. Where that document lacks a repeated line that now stands
+    in no other kept document, the largest holder of the line stays as well. Documents
     without an id stay."""
-    kept = (near_copies.near_copies(docs).where("kept AND doc_id IS NOT NULL")
-            .groupBy(F.col("doc_id").alias("kept_id")).agg(F.min("text_key").alias("kept_key")))
-    named = docs.join(kept, docs["doc_id"] == F.col("kept_id")).where(F.xxhash64(docs["text"]) == F.col("kept_key"))
+    found = near_copies.near_copies(docs).where("doc_id IS NOT NULL")
+    last = found.groupBy("component_id").agg(F.max("doc_id").alias("doc_id")).select("doc_id")
+    folder = new_run_dir(spark, "kept")
+    last.write.parquet(f"{folder}/last")
+    last = spark.read.parquet(f"{folder}/last")
+    before = spark.read.parquet(f"{data_dir}/documents.parquet").join(docs.select("doc_id"), "doc_id", "left_semi")
+    kept = last.union(repeated_lines.missing_holders(before, docs, last)).toDF("kept_id")
+    keys = (found.join(kept, F.col("doc_id") == F.col("kept_id"))
+            .groupBy("kept_id").agg(F.min("text_key").alias("kept_key")))
+    named = docs.join(keys, docs["doc_id"] == F.col("kept_id")).where(F.xxhash64(docs["text"]) == F.col("kept_key"))
     return named.dropDuplicates(["doc_id"]).select(*docs.columns).union(docs.where("doc_id IS NULL"))
 
 

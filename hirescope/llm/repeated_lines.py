@@ -73,6 +73,16 @@ def _decide(batches: Iterator[pa.RecordBatch], least_docs: int) -> Iterator[pa.R
                                pa.array(keeper[part])], [*_COLUMNS, "waits", "docs", "keeper"])
 
 
+def _lines_of(docs: DataFrame, least_length: int) -> DataFrame:
+    """The long lines of all rows with ``doc_id`` and text."""
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_long_lines(batch, least_length) for batch in slices(batches, "text"))
+
+    return (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
+            .select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+            .mapInArrow(lines, _DDL))
+
+
 def keep_bitmaps(docs: DataFrame, least_length: int = 20, least_docs: int = 3) -> DataFrame:
     """``(doc_id, text_key, n_dropped, keep)`` for every text that loses lines: ``keep`` is
     a zlib-compressed bitmap with one bit per line, first line first.
@@ -84,18 +94,13 @@ def keep_bitmaps(docs: DataFrame, least_length: int = 20, least_docs: int = 3) -
     repeat an id are one document, told apart by ``text_key``, the text's hash.
     """
     spark = docs.sparkSession
-    keyed = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
-             .select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key")))
     order = ["line", "line2", "doc_id"]
 
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_long_lines(batch, least_length) for batch in slices(batches, "text"))
-
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _decide(batches, least_docs)
 
     folder = new_run_dir(spark, "lines")
-    (keyed.mapInArrow(lines, _DDL).repartitionByRange(*order)
+    (_lines_of(docs, least_length).repartitionByRange(*order)
      .sortWithinPartitions(*order, "position")
      .mapInArrow(decide, f"{_DDL}, waits boolean, docs long, keeper long")
      .write.parquet(f"{folder}/decided"))
@@ -152,3 +157,17 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = 20, least_docs: int
                 F.length(F.regexp_replace("text", "[^\n]+", "")), F.lit(0)).cast("long") + 1),
                      cut, "text string", drop=("_doc", "_key", "_keep"))
             .select(*order, "n_lines", F.coalesce("_dropped", F.lit(0)).alias("n_dropped")))
+
+
+def missing_holders(before: DataFrame, docs: DataFrame, kept: DataFrame, least_length: int = 20,
+                    least_docs: int = 3) -> DataFrame:
+    """``doc_id`` of the documents to keep besides ``kept(doc_id)``, so that no repeated line
+    is lost: for each line that at least ``least_docs`` documents of ``before`` hold and
+    none of the kept ones in ``docs``, the largest document of ``docs`` that holds it."""
+    line = ["line", "line2"]
+    repeated = (_lines_of(before, least_length).select(*line, "doc_id").distinct()
+                .groupBy(*line).count().where(F.col("count") >= least_docs).select(*line))
+    held = (_lines_of(docs, least_length).select(*line, "doc_id").distinct().join(repeated, line)
+            .join(kept.select(F.col("doc_id"), F.lit(True).alias("stays")), "doc_id", "left"))
+    return (held.groupBy(*line).agg(F.max("stays").alias("stays"), F.max("doc_id").alias("doc_id"))
+            .where("stays IS NULL").select("doc_id").distinct())
