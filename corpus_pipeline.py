@@ -43,21 +43,24 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the largest id of each group of near copies, once: repeated lines
-    stay in the largest id, too. Where that document lacks a repeated line that now stands
-    in no other kept document, the largest holder of the line stays as well. Documents
-    without an id stay."""
-    found = near_copies.near_copies(docs).where("doc_id IS NOT NULL")
-    last = found.groupBy("component_id").agg(F.max("doc_id").alias("doc_id")).select("doc_id")
+    """The text with the largest ``doc_id`` of each group of near copies, once: repeated
+    lines stay in the largest id, too. Where that text lacks a repeated line that now stands
+    in no other kept text, the largest holder of the line stays as well. Different texts
+    that share an id are grouped each on its own. Documents without an id stay."""
+    texts = docs.where("doc_id IS NOT NULL").select(
+        F.xxhash64("doc_id", "text").alias("text_id"), "doc_id", F.xxhash64("text").alias("text_key"), "text")
+    groups = (near_copies.near_copies(texts.select(F.col("text_id").alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("text_id"), "component_id").distinct())
     folder = new_run_dir(spark, "kept")
-    last.write.parquet(f"{folder}/last")
+    (texts.drop("text").join(groups, "text_id")
+     .groupBy("component_id").agg(F.max(F.struct("doc_id", "text_key")).alias("last"))
+     .select("last.*").write.parquet(f"{folder}/last"))
     last = spark.read.parquet(f"{folder}/last")
     before = spark.read.parquet(f"{data_dir}/documents.parquet").join(docs.select("doc_id"), "doc_id", "left_semi")
-    kept = last.union(repeated_lines.missing_holders(before, docs, last)).toDF("kept_id")
-    keys = (found.join(kept, F.col("doc_id") == F.col("kept_id"))
-            .groupBy("kept_id").agg(F.min("text_key").alias("kept_key")))
-    named = docs.join(keys, docs["doc_id"] == F.col("kept_id")).where(F.xxhash64(docs["text"]) == F.col("kept_key"))
-    return named.dropDuplicates(["doc_id"]).select(*docs.columns).union(docs.where("doc_id IS NULL"))
+    kept = last.union(repeated_lines.missing_holders(before, docs, last)).toDF("kept_id", "kept_key")
+    named = docs.join(kept, (docs["doc_id"] == F.col("kept_id")) & (F.xxhash64(docs["text"]) == F.col("kept_key")))
+    return (named.dropDuplicates(["kept_id", "kept_key"]).select(*docs.columns)
+            .union(docs.where("doc_id IS NULL")))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

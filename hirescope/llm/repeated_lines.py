@@ -161,13 +161,13 @@ def drop_repeated_lines(docs: DataFrame, least_length: int = 20, least_docs: int
 
 def missing_holders(before: DataFrame, docs: DataFrame, kept: DataFrame, least_length: int = 20,
                     least_docs: int = 3) -> DataFrame:
-    """``doc_id`` of the documents to keep besides ``kept(doc_id)``, so that no repeated line
-    is lost: for each line that at least ``least_docs`` documents of ``before`` hold and
-    none of the kept ones in ``docs``, the largest document of ``docs`` that holds it."""
-    line = ["line", "line2"]
+    """``(doc_id, text_key)`` of the texts to keep besides ``kept(doc_id, text_key)``, so that no
+    repeated line is lost: for each line that at least ``least_docs`` documents of ``before``
+    hold and none of the kept texts in ``docs``, the text of the largest ``doc_id`` that holds it."""
+    line, text = ["line", "line2"], ["doc_id", "text_key"]
     repeated = (_lines_of(before, least_length).select(*line, "doc_id").distinct()
                 .groupBy(*line).count().where(F.col("count") >= least_docs).select(*line))
-    held = (_lines_of(docs, least_length).select(*line, "doc_id").distinct().join(repeated, line)
-            .join(kept.select(F.col("doc_id"), F.lit(True).alias("stays")), "doc_id", "left"))
-    return (held.groupBy(*line).agg(F.max("stays").alias("stays"), F.max("doc_id").alias("doc_id"))
-            .where("stays IS NULL").select("doc_id").distinct())
+    held = (_lines_of(docs, least_length).select(*line, *text).distinct().join(repeated, line)
+            .join(kept.select(*text, F.lit(True).alias("stays")), text, "left"))
+    return (held.groupBy(*line).agg(F.max("stays").alias("stays"), F.max(F.struct(*text)).alias("last"))
+            .where("stays IS NULL").select("last.*").distinct())

@@ -28,3 +28,10 @@ def test_every_repeated_line_survives_once(stages):
     assert sorted(doc for doc, _ in found) == [2, 3, 4, 5, 6, 7]
     lines = [line for _, text in found for line in text.split("\n")]
     assert lines.count(first) == lines.count(second) == 1
+
+
+def test_different_texts_with_one_id_stay(stages):
+    copied, other = " ".join(WORDS[:60]), " ".join(WORDS[100:160])
+    found = stages([(5, copied), (5, other), (5, other), (9, copied), (None, copied), (11, None), (12, None)])
+    assert sorted(found, key=str) == sorted(
+        [(5, other), (9, copied), (None, copied), (11, None), (12, None)], key=str)
