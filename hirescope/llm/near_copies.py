@@ -1,13 +1,14 @@
 """Near-duplicate documents by an inverted join over MinHash coordinates.
 
-Every distinct shingle set gets ``COORDINATES`` MinHash values and is posted
-under each (coordinate, value) pair. A pair of sets is retained when at least
-``MATCHES`` coordinates collide. Counting is kept small in three ways:
+Every distinct shingle set gets MinHash values, ``COORDINATES`` or more, and is
+posted under each (coordinate, value) pair. A pair of sets is retained when enough
+coordinates collide; :func:`matching` derives how many from the similarity.
+Counting is kept small in three ways:
 
 * values that one set alone holds are skipped, and sets left with fewer than
-  ``MATCHES`` shared values drop out;
+  that many shared values drop out;
 * a set is listed under its rarest shared values only, as many as are needed for
-  two sets with ``MATCHES`` collisions to meet (prefix); frequent values are
+  two sets with enough collisions to meet (prefix); frequent values are
   skipped unless a set has nothing else;
 * a long list is dealt into tiles, and a tile returns a spanning forest of its
   retained pairs instead of the pairs.
@@ -15,12 +16,14 @@ under each (coordinate, value) pair. A pair of sets is retained when at least
 The forests join sets into families. Within a family the full shingle sets
 decide: links are pairs of Jaccard similarity at or above the threshold, again
 returned as spanning forests, whose components are those of all the links.
-A pair at similarity 0.85 fails to be retained about 5 times in a million.
+A pair exactly at the threshold fails to be retained at most ``MISSED`` of the time:
+5 times in a million at similarity 0.85, and twice in a million at 0.80.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, comb, log
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +36,27 @@ from hirescope.llm.wordspans import (NON_SPACE, mix, shingle_hashes, slices, spa
 from hirescope.workspace import new_run_dir
 
 COORDINATES = 20
-MATCHES = 9
+#: Largest share of pairs exactly at the threshold that may go unnoticed.
+MISSED = 1e-5
 TILE = 1024
 
 
+def matching(percent: int) -> tuple[int, int]:
+    """How many coordinates to compute, and how many must collide, so that a pair of
+    ``percent`` per cent similarity is missed at most ``MISSED`` of the time: collisions
+    are binomial. Low similarities need more coordinates than ``COORDINATES``."""
+    if not 1 <= percent <= 100:
+        raise ValueError(f"percent must be from 1 to 100, not {percent}")
+    if percent == 100:
+        return COORDINATES, COORDINATES
+    share = percent / 100
+    total = max(COORDINATES, ceil(log(MISSED) / log(1 - share)))
+    missed, matches = (1 - share) ** total, 1
+    while (missed := missed + comb(total, matches) * share ** matches * (1 - share) ** (total - matches)) <= MISSED:
+        matches += 1
+    return total, matches
+
+
 def _sets(batch: pa.RecordBatch, words: int) -> list[np.ndarray]:
     data, offsets = text_bytes(batch.column("text"))
     starts, ends, first = spans(data, offsets, NON_SPACE)
@@ -44,10 +64,10 @@ def _sets(batch: pa.RecordBatch, words: int) -> list[np.ndarray]:
     return [shingle_hashes(hashes[a:b], words) for a, b in zip(first[:-1], first[1:])]
 
 
-def signatures(docs: DataFrame, words: int) -> DataFrame:
+def signatures(docs: DataFrame, words: int, coordinates: int = COORDINATES) -> DataFrame:
     """Per row of ``docs(doc_id, text)``: set size, a 128-bit key of the shingle
     set (NULL when empty) and its MinHash values."""
-    seeds = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
+    seeds = mix(np.arange(1, coordinates + 1, dtype=np.uint64)) | np.uint64(1)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -59,7 +79,7 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                     continue
                 keys.append(int(np.bitwise_xor.reduce(mix(shingles)).view(np.int64)))
                 others.append(int(np.add.reduce(mix(shingles ^ seeds[0])).view(np.int64)))
-                least = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
+                least = np.full(coordinates, np.iinfo(np.uint64).max, np.uint64)
                 for start in range(0, len(shingles), 8192):
                     hashed = shingles[start:start + 8192, None] * seeds
                     np.minimum(least, hashed.min(axis=0), out=least)
@@ -75,7 +95,7 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                                   "set_key2 long, coordinates array<int>")
 
 
-def _families(sets: DataFrame) -> DataFrame:
+def _families(sets: DataFrame, coordinates: int, matches: int) -> DataFrame:
     """``(a, b)``: sets joined by retained pairs, as spanning forests."""
     posts = sets.select("set_id", F.posexplode("coordinates").alias("coordinate", "value"))
     shared = (posts.groupBy("coordinate", "value").agg(F.count(F.lit(1)).alias("size"))
@@ -83,10 +103,10 @@ def _families(sets: DataFrame) -> DataFrame:
     prefix = (posts.join(shared, ["coordinate", "value"])
               .groupBy("set_id")
               .agg(F.array_sort(F.collect_list(F.struct("size", "coordinate", "value"))).alias("posts"))
-              .where(F.size("posts") >= MATCHES)
+              .where(F.size("posts") >= matches)
               .join(sets.select("set_id", "coordinates"), "set_id")
               .select("set_id", "coordinates",
-                      F.explode(F.slice("posts", F.lit(1), F.size("posts") - (MATCHES - 1))).alias("post"))
+                      F.explode(F.slice("posts", F.lit(1), F.size("posts") - (matches - 1))).alias("post"))
               .select("set_id", "coordinates", "post.*"))
     keys = ["coordinate", "value", "low", "high"]
     dealt = tiles(prefix, F.col("size"), "set_id", TILE).drop("size", "block")
@@ -97,11 +117,11 @@ def _families(sets: DataFrame) -> DataFrame:
                 continue
             ids = group.column("set_id").to_numpy()
             values = group.column("coordinates").combine_chunks().flatten().to_numpy()
-            values = values.reshape(len(ids), COORDINATES)
-            hits = np.zeros((len(ids), len(ids)), np.uint8)
-            for k in range(COORDINATES):
+            values = values.reshape(len(ids), coordinates)
+            hits = np.zeros((len(ids), len(ids)), np.uint8 if coordinates < 256 else np.uint16)
+            for k in range(coordinates):
                 hits += values[:, k, None] == values[None, :, k]
-            yield _forest(ids, hits >= MATCHES)
+            yield _forest(ids, hits >= matches)
 
     return (dealt.repartition(*keys).sortWithinPartitions(*keys)
             .mapInArrow(merge, "a long, b long").distinct())
@@ -179,8 +199,9 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     kept. An empty table gives no rows.
     """
     spark: SparkSession = docs.sparkSession
+    coordinates, matches = matching(percent)
     folder = new_run_dir(spark, "near-copies")
-    signatures(docs, words).write.parquet(f"{folder}/signatures")
+    signatures(docs, words, coordinates).write.parquet(f"{folder}/signatures")
     rows = spark.read.parquet(f"{folder}/signatures")
     usable = rows.where("doc_id IS NOT NULL AND n_shingles > 0")
     (usable.groupBy("set_key", "set_key2")
@@ -190,7 +211,7 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
              F.col("least.coordinates").alias("coordinates"))
      .write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
-    families = connected_components(_families(sets))
+    families = connected_components(_families(sets, coordinates, matches))
     sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     members = (families.join(sizes, "component")
                .join(sets.select(F.col("set_id").alias("node"), F.col("first_doc").alias("doc_id"),
