@@ -3,10 +3,12 @@
 Unit vectors are rotated and split into ``BLOCKS`` subspaces. Two vectors of
 cosine ``c`` are at squared distance ``2 - 2c``, so in at least one block they are
 no further apart than that block's proportional share. Each block is a range
-join: vectors are posted in slabs along the block's first axis, as wide as the
-block's radius, and again in the next slab, so any two within the radius meet in
-exactly one slab. Pairs within a block's budget are candidates; each is verified
-by its full cosine, and counted in its first such block only.
+join: vectors are posted in slabs along the block's first axis, twice as wide as the
+block's radius, and again in the next slab if they are within the radius of it, so
+any two within the radius meet in exactly one slab. There, a strip of rows at a
+time, the block's own coordinates are compared in single precision. The few pairs
+within the block's budget are verified by their full cosine in double precision, and
+counted in their first such block only.
 
 Slabs are dealt into bounded tiles. A tile returns link counts and a spanning
 forest of its links, never the pairs. Equal vectors are compared once.
@@ -22,12 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirescope.llm.graph import connected_components, local_roots, sorted_groups, tiles
+from hirescope.llm.graph import connected_components, sorted_groups, tiles
 from hirescope.workspace import new_run_dir
 
 BLOCKS = 4
-TILE = 1024
-_SLACK = 1e-9
+TILE, STRIP = 8192, 256
+_SLACK, _SINGLE = 1e-9, 1e-5
 
 
 @lru_cache(maxsize=4)
@@ -98,11 +100,13 @@ def _links(points: DataFrame, cosine: float) -> DataFrame:
                 batch = whole.filter(pa.array(sizes == size))
                 turned = _unit(batch.column("embedding"), size) @ rotation(size)
                 for block, (part, budget) in enumerate(zip(_blocks(size), _budgets(size, cosine))):
-                    slab = np.floor(turned[:, part.start] / np.sqrt(budget)).astype(np.int64)
-                    for ahead in (0, 1):
+                    place = turned[:, part.start] / (2 * np.sqrt(budget))
+                    for home, rows in ((True, np.arange(len(batch))), (False, np.flatnonzero(place % 1 >= 0.5 - _SINGLE))):
                         yield pa.record_batch(
-                            [*batch.columns, *(pa.array(np.full(len(batch), x, np.int64)) for x in (size, block)),
-                             pa.array(slab + ahead), pa.array(np.full(len(batch), ahead == 0))],
+                            [*batch.take(pa.array(rows)).columns,
+                             *(pa.array(np.full(len(rows), x, np.int64)) for x in (size, block)),
+                             pa.array(np.floor(place[rows]).astype(np.int64) + (not home)),
+                             pa.array(np.full(len(rows), home))],
                             [*batch.schema.names, "size", "part", "slab", "home"])
 
     cell = ["label", "size", "part", "slab"]
@@ -123,28 +127,37 @@ def _links(points: DataFrame, cosine: float) -> DataFrame:
 
 
 def _match(group: pa.Table, cosine: float) -> Iterator[pa.RecordBatch]:
-    first = {name: group.column(name)[0].as_py() for name in ("size", "part", "low", "high")}
+    size, part, low, high = (group.column(name)[0].as_py() for name in ("size", "part", "low", "high"))
     node, copies, home, block = (group.column(c).to_numpy() for c in ("node", "copies", "home", "block"))
-    unit = _unit(group.column("embedding").combine_chunks(), first["size"])
-    # In one slab, residents meet each other and those of the slab before.
-    pairs = home[:, None] & (~home[None, :] | (node[:, None] < node[None, :]))
-    if first["low"] != first["high"]:
-        pairs &= block[:, None] != block[None, :]
-    linked = pairs & (unit @ unit.T >= cosine)
-    if not linked.any():
-        return
-    turned = unit @ rotation(first["size"])
-    for k, (part, budget) in enumerate(zip(_blocks(first["size"]), _budgets(first["size"], cosine))):
-        if k > first["part"]:
-            break
-        own = turned[:, part]
-        squares = (own ** 2).sum(axis=1)
-        near = squares[:, None] + squares[None, :] - 2 * own @ own.T <= budget
-        linked &= near if k == first["part"] else ~near
-    linked = linked | linked.T
-    counts = linked @ copies
-    has, roots = counts > 0, local_roots(linked)
-    joined = roots != np.arange(len(node))
+    unit = _unit(group.column("embedding").combine_chunks(), size)
+    turned, parts, budgets = unit @ rotation(size), _blocks(size), _budgets(size, cosine)
+    own = turned[:, parts[part]].astype(np.float32)
+    half = (own ** 2).sum(axis=1) / 2
+    counts, roots = np.zeros(len(node), np.int64), np.arange(len(node))
+    residents = np.flatnonzero(home)
+    for start in range(0, len(residents), STRIP):
+        rows = residents[start:start + STRIP]
+        near = own[rows] @ own.T >= half[rows, None] + half - (budgets[part] / 2 + _SINGLE)
+        near[np.arange(len(rows)), rows] = False
+        rows, columns = rows[near.any(axis=1)], np.flatnonzero(near.any(axis=0))
+        if not len(rows):
+            continue
+        # In one slab, residents meet each other and those of the slab before.
+        linked = ~home[columns] | (node[rows, None] < node[columns])
+        if low != high:
+            linked &= block[rows, None] != block[columns]
+        linked &= unit[rows] @ unit[columns].T >= cosine
+        for k in range(part + 1 if linked.any() else 0):
+            a, b = turned[rows, parts[k]], turned[columns, parts[k]]
+            within = (a ** 2).sum(axis=1)[:, None] + (b ** 2).sum(axis=1) - 2 * a @ b.T <= budgets[k]
+            linked &= within if k == part else ~within
+        counts[rows] += linked @ copies[columns]
+        counts[columns] += copies[rows] @ linked
+        for row, others in zip(rows[linked.any(axis=1)], linked[linked.any(axis=1)]):
+            met = np.unique(np.append(roots[columns[others]], roots[row]))
+            if len(met) > 1:
+                roots[np.isin(roots, met)] = met[0]
+    has, joined = counts > 0, roots != np.arange(len(node))
     yield pa.record_batch([pa.array(np.concatenate([node[has], node[joined]])),
                            pa.array(np.concatenate([node[has], node[roots[joined]]])),
                            pa.array(np.concatenate([counts[has], np.zeros(joined.sum(), np.int64)]))],

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirescope.llm import (near_copies, near_vectors, packing, passages, private_data, quality,
-                           repeated_lines, token_files, toxicity, warc)
+from hirescope.llm import (languages, near_copies, near_vectors, packing, passages, phrases, private_data,
+                           quality, repeated_lines, token_files, toxicity, warc)
 from hirescope.llm.labelled import labelled_sample, remainder
 from hirescope.workspace import new_run_dir, shared_dir
 
@@ -100,3 +100,16 @@ def private_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *[F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
                     for kind in private_data.PATTERNS],
         F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language that occur at least 100 times."""
+    return phrases.collocations(_table(spark, data_dir, "documents"), support=100, top=2000)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; one third of the languages given is held out."""
+    docs, held_out = _table(spark, data_dir, "documents"), remainder(3) == 1
+    model = languages.learn_languages(docs, ~held_out)
+    return languages.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "trusted")

@@ -19,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hirescope.llm.wordspans import NON_SPACE, byte_class, span_hashes, spans, text_bytes
+from hirescope.llm.wordspans import NON_SPACE, byte_class, gather, span_hashes, spans, text_bytes
 
 #: Distinct pieces that a worker remembers; beyond it, it starts over.
 REMEMBERED = 600_000
@@ -42,17 +42,11 @@ def encoder(source: str) -> Encoder:
     return Encoder(source)
 
 
-def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The stretches ``flat[start:start + size]`` one after another."""
-    ends = np.cumsum(sizes)
-    return flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
-
-
 class Encoder:
     def __init__(self, source: str):
         self.tokenizer = Tokenizer.from_str(source)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[int, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
         self.model = self.tokenizer.model
         self.by_piece = self._whole(["A cat, (The END)"]) == [
             b"".join([self._word(b"a"), self._word(b"Cat"), *self._whole([",", "("]),
@@ -97,18 +91,19 @@ class Encoder:
         kind = _KIND[data]
         cuts = np.flatnonzero(kind[1:] * kind[:-1] == 2) + 1
         starts, ends, first = spans(data, offsets, NON_SPACE, cuts)
-        hashes, example, piece = np.unique(span_hashes(data, starts, ends),
-                                           return_index=True, return_inverse=True)
+        _, example, piece = np.unique(span_hashes(data, starts, ends),
+                                      return_index=True, return_inverse=True)
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        keys, raw = hashes.tolist(), data.tobytes()
-        ids = list(map(self.known.get, keys))
+        raw = data.tobytes().lower()
+        pieces = [raw[a:b] for a, b in zip(starts[example].tolist(), ends[example].tolist())]
+        ids = list(map(self.known.get, pieces))
         fresh = [k for k, found in enumerate(ids) if found is None]
-        pieces = [raw[a:b] for a, b in zip(starts[example[fresh]].tolist(),
-                                           ends[example[fresh]].tolist())]
-        others = iter(self._whole([p.decode("utf-8", "replace") for p in pieces if not p.isalpha()]))
-        for k, word in zip(fresh, pieces):
-            ids[k] = self.known[keys[k]] = self._word(word) if word.isalpha() else next(others)
+        others = iter(self._whole([pieces[k].decode("utf-8", "replace") for k in fresh
+                                   if not pieces[k].isalpha()]))
+        for k in fresh:
+            word = pieces[k]
+            ids[k] = self.known[word] = self._word(word) if word.isalpha() else next(others)
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         flat = np.frombuffer(b"".join(ids), np.uint32)
         return flat, (np.cumsum(sizes) - sizes)[piece], sizes[piece], first

@@ -1,8 +1,8 @@
 """Words of Arrow text columns as NumPy arrays.
 
 A batch's texts are read as one UTF-8 buffer. Runs of word bytes become
-``[start, end)`` spans, and every span gets a 64-bit hash from a prefix sum
-over the buffer, so no word is turned into a Python string. NULL texts count as
+``[start, end)`` spans, and every span gets a 64-bit hash of its bytes, so no word
+is turned into a Python string. NULL texts count as
 empty. ``slices`` keeps the working arrays small: memory follows the slice
 size, or the longest single text where that is larger.
 """
@@ -10,15 +10,18 @@ size, or the longest single text where that is larger.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from xxhash import xxh3_64_intdigest
 
 SLICE_BYTES = 1 << 20
 
-_BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+_BASE = 0x9E3779B97F4A7C15
+_SHORT = 64  # longest span in bytes that is hashed together with others
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_HEADS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)  # masks of the first n bytes
 
 
 def byte_class(members: bytes) -> np.ndarray:
@@ -80,6 +83,19 @@ def spans(data: np.ndarray, offsets: np.ndarray, members: np.ndarray,
     return starts, np.flatnonzero(closes) + 1, np.searchsorted(starts, offsets)
 
 
+def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The stretches ``flat[start:start + size]`` one after another."""
+    ends = np.cumsum(sizes)
+    return flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
+
+
+def strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans of UTF-8 bytes as an Arrow column."""
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets),
+                                       pa.py_buffer(gather(data, starts, ends - starts)))
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Bijective scrambling of unsigned 64-bit values."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -87,31 +103,33 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    def of(base: int) -> np.ndarray:
-        steps = np.full(size, base, np.uint64)
-        steps[0] = 1
-        return np.multiply.accumulate(steps)
-    return of(_BASE), of(pow(_BASE, -1, 1 << 64))
-
-
-@lru_cache(maxsize=4)
-def _letters(seed: int) -> np.ndarray:
-    codes = np.arange(256)
-    codes[65:91] += 32
-    return mix(codes.astype(np.uint64) + np.uint64(1 + 256 * seed))
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z lower-cased."""
+    return _LOWER[data]
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 seed: int = 0) -> np.ndarray:
-    """A 64-bit hash of each span's bytes, with A-Z lower-cased."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    powers, inverses = _powers(1 << max(16, int(len(data)).bit_length()))
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_letters(seed)[data] * powers[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts])
+    """A 64-bit hash of each span's bytes, with A-Z lower-cased.
+
+    Short spans are mixed eight bytes at a time, all spans together; the few long
+    ones are hashed one by one.
+    """
+    sizes = ends - starts
+    padded = np.zeros(len(data) + 8, np.uint8)
+    np.take(_LOWER, data, out=padded[:len(data)])
+    eights = np.lib.stride_tricks.sliding_window_view(padded, 8)
+    total = mix(sizes.astype(np.uint64) + np.uint64(1 + (seed << 32)))
+    at = np.flatnonzero((sizes > 0) & (sizes <= _SHORT))
+    for done in range(0, _SHORT, 8):
+        at = at[sizes[at] > done]
+        if not len(at):
+            break
+        block = eights[starts[at] + done].view("<u8").ravel()
+        total[at] = mix((total[at] ^ (block & _HEADS[np.minimum(sizes[at] - done, 8)])) + np.uint64(_BASE))
+    for k in np.flatnonzero(sizes > _SHORT).tolist():
+        total[k] = xxh3_64_intdigest(padded[starts[k]:ends[k]].data, seed)
+    return total
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
