@@ -26,6 +26,12 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["run_id", "company_name_searched", "page"])
 
 
+def without_details(pages: DataFrame) -> DataFrame:
+    """Pages whose ``results`` hold posting ids alone, for reports about pages: no other
+    posting field is read or shuffled."""
+    return pages.withColumn("results", F.col("results.id"))
+
+
 def apply_watchlist(pages: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Pages of listed employers only (exact name match), with their search order."""
     listed = broadcast_if_small(watchlist.select("company_name_searched", "company_ord"))
@@ -127,8 +133,7 @@ def conform_bronze(extract: DataFrame) -> DataFrame:
           for c in BRONZE_COLUMNS], "run_id")
 
 
-def new_postings(batch: DataFrame, bronze: DataFrame,
-                 max_broadcast_ids: int = 5_000_000) -> DataFrame:
+def new_postings(batch: DataFrame, bronze: DataFrame) -> DataFrame:
     """Rows of ``batch`` to append to Bronze.
 
     A non-NULL id already stored is skipped (the stored version wins); among
@@ -138,7 +143,7 @@ def new_postings(batch: DataFrame, bronze: DataFrame,
     the per-run dedup an id occurs at most once per run (NULL included), so
     the window over ids holds at most one row per run.
     """
-    known = keys_present(bronze, batch, "job_id", max_broadcast_ids)
+    known = keys_present(bronze, batch)
     unseen = batch.join(known, "job_id", "left_anti")
     first_run = F.min("run_id").over(Window.partitionBy("job_id"))
     return (unseen.withColumn("_first_run", first_run)
@@ -146,11 +151,14 @@ def new_postings(batch: DataFrame, bronze: DataFrame,
             .drop("_first_run"))
 
 
-def counts_per_run(accepted: DataFrame, extract: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Per run with accepted pages: results fetched, rows extracted, loaded and
-    skipped as already stored."""
-    fetched = accepted.groupBy("run_id").agg(F.sum(F.size("results")).cast("long")
-                                             .alias("results_fetched"))
+def fetched_per_run(accepted: DataFrame) -> DataFrame:
+    """Per run with accepted pages, the results they held."""
+    return accepted.groupBy("run_id").agg(F.sum(F.size("results")).cast("long").alias("results_fetched"))
+
+
+def counts_per_run(fetched: DataFrame, extract: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Per run of ``fetched``: its results, rows extracted, loaded and skipped as already
+    stored."""
     extracted = extract.groupBy("run_id").agg(F.count(F.lit(1)).alias("extracted"))
     new = loaded.groupBy("run_id").agg(F.count(F.lit(1)).alias("loaded"))
     return (fetched.join(extracted, "run_id", "left").join(new, "run_id", "left")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions import month_index
-from hirescope.operators.gold import gold_rows
+from hirescope.operators.gold import GOLD_INPUT, gold_rows
 from hirescope.plans.pipeline import published_gold, silver_view
 from hirescope.rules import TECH_DOMAINS
 
@@ -139,7 +139,7 @@ def intensity_leaderboard(gold: DataFrame) -> DataFrame:
 
 def tech_intensity_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Over freshly computed Gold, whose totals and ranks agree with its counts."""
-    return intensity_leaderboard(gold_rows(silver_view(spark, data_dir)))
+    return intensity_leaderboard(gold_rows(silver_view(spark, data_dir, *GOLD_INPUT)))
 
 
 def _with_month_index(gold: DataFrame) -> DataFrame:

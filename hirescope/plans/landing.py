@@ -9,10 +9,14 @@ hold yet.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hirescope.operators.pages import (
+    EXTRACT_COLUMNS,
     RUN_EMPLOYER,
     accepted_pages,
     apply_watchlist,
@@ -20,16 +24,18 @@ from hirescope.operators.pages import (
     counts_per_run,
     distinct_pages,
     extract_postings,
+    fetched_per_run,
     new_postings,
     page_acceptance,
+    without_details,
 )
 from hirescope.plans import jobs
 from hirescope.plans.pipeline import bronze_table
 from hirescope.rules import MAX_PAGES
-from hirescope.schemas import BRONZE_COLUMNS
-from hirescope.sources.inputs import read_input
+from hirescope.schemas import BRONZE, BRONZE_COLUMNS
+from hirescope.sources.inputs import parse_responses, read_input
 from hirescope.sources.tables import ParquetTable
-from hirescope.workspace import new_run_dir
+from hirescope.workspace import new_run_dir, table_path
 
 
 def _pages(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -50,10 +56,11 @@ def ingest_pages(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES)
     pages, watchlist = _pages(spark, data_dir)
     bronze = bronze_table(spark, data_dir, new_run_dir(spark, "ingest"))
     jobs.ingest(pages, watchlist, bronze, max_pages)
-    return _appended(spark, bronze)
+    return appended(spark, bronze)
 
 
-def _appended(spark: SparkSession, bronze: ParquetTable) -> DataFrame:
+def appended(spark: SparkSession, bronze: ParquetTable) -> DataFrame:
+    """The rows appended to a Bronze table on top of its earlier contents."""
     own = ParquetTable(spark, bronze.path, bronze.schema)
     return own.read().select(*BRONZE_COLUMNS)
 
@@ -65,7 +72,100 @@ def ingest_rerun(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES)
     bronze = bronze_table(spark, data_dir, new_run_dir(spark, "rerun"))
     jobs.ingest(pages, watchlist, bronze, max_pages)
     jobs.ingest(pages, watchlist, bronze, max_pages)
-    return _appended(spark, bronze)
+    return appended(spark, bronze)
+
+
+@dataclass
+class ResponseReport:
+    """What a load of raw responses added, and how many responses of each run and
+    outcome brought nothing (see :func:`outcomes`)."""
+
+    ingested: jobs.IngestReport
+    failures: list[dict]
+
+
+def ingest_responses(responses: DataFrame, watchlist: DataFrame, bronze: ParquetTable,
+                     max_pages: int = MAX_PAGES) -> ResponseReport:
+    """Load landed search responses with raw JSON bodies into Bronze.
+
+    An unreadable body counts as a failed page: it ends that employer's pages in that run
+    and stops nothing else. Unreadable and failed responses are reported.
+    """
+    pages = parse_responses(responses)
+    failures = [row.asDict() for row in outcomes(pages).where(~F.col("outcome").isin("ok", "empty"))
+                .orderBy("run_id", "outcome").collect()]
+    if failures:
+        jobs.log.warning("responses that brought nothing: %s", failures)
+    return ResponseReport(jobs.ingest(pages, watchlist, bronze, max_pages), failures)
+
+
+_CSV = {"header": True, "quoteAll": True, "escape": '"', "multiLine": True, "lineSep": "\n", "nullValue": "\\N",
+        "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def back_up_extract(extract: DataFrame, path: str) -> None:
+    """Save an extract as CSV files with a header line, one folder per search run.
+
+    Every value is quoted text. NULL is written as ``\\N``, and a text that starts with a
+    backslash gets one more, so nothing is lost on the way back.
+    """
+    text = [F.when(F.col(c).cast("string").startswith("\\"), F.concat(F.lit("\\"), c))
+            .otherwise(F.col(c).cast("string")).alias(c)
+            for c in EXTRACT_COLUMNS if c != "run_id"]
+    extract.select("run_id", *text).write.partitionBy("run_id").options(**_CSV).csv(path)
+
+
+def read_backup(spark: SparkSession, path: str) -> DataFrame:
+    """The extract that :func:`back_up_extract` saved."""
+    types = {**{f.name: f.dataType for f in BRONZE.fields}, "created": T.StringType()}
+    saved = T.StructType([T.StructField(c, T.StringType()) for c in EXTRACT_COLUMNS if c != "run_id"]
+                         + [T.StructField("run_id", T.LongType())])
+    rows = spark.read.schema(saved).options(**_CSV).csv(path)
+    return rows.select("run_id", *[
+        F.when(F.col(c).startswith("\\"), F.col(c).substr(F.lit(2), F.length(c)))
+        .otherwise(F.col(c)).cast(types[c]).alias(c) for c in EXTRACT_COLUMNS if c != "run_id"])
+
+
+def restore_extract_backup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's extract saved as CSV, and Bronze loaded from those files alone; returns
+    the rows appended."""
+    run_dir = new_run_dir(spark, "backup")
+    folder = table_path(run_dir, "extract")
+    back_up_extract(flatten_search_pages(spark, data_dir), folder)
+    bronze = bronze_table(spark, data_dir, run_dir)
+    jobs.load_extract(read_backup(spark, folder), bronze)
+    return appended(spark, bronze)
+
+
+def turnover(pages: DataFrame, watchlist: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
+    """Per run and listed employer with accepted pages: postings that appeared, stayed or
+    vanished since the employer's latest earlier run with accepted pages.
+
+    ``complete`` tells whether both runs saw all pages, so that vanished postings are
+    really gone. Each posting id meets only its own earlier listing.
+    """
+    accepted = accepted_pages(without_details(pages), watchlist, max_pages)
+    in_order = Window.partitionBy("company_name_searched").orderBy("run_id")
+    whole = (F.col("pages_accepted") < max_pages) & F.col("stop_reason").isin("end", "empty")
+    runs = (cutoffs(pages, watchlist, max_pages).where("pages_accepted > 0")
+            .select(*RUN_EMPLOYER, F.lag("run_id").over(in_order).alias("prev_run_id"),
+                    (whole & F.coalesce(F.lag(whole).over(in_order), F.lit(False))).alias("complete")))
+    ids = (accepted.select(*RUN_EMPLOYER, F.explode("results").alias("id"))
+           .where("id IS NOT NULL").distinct())
+    earlier = F.lag("run_id").over(Window.partitionBy("company_name_searched", "id").orderBy("run_id"))
+    seen = ids.withColumn("_earlier", earlier).join(runs.select(*RUN_EMPLOYER, "prev_run_id"), RUN_EMPLOYER)
+    counts = seen.groupBy(*RUN_EMPLOYER).agg(
+        F.count(F.lit(1)).alias("listed"),
+        F.count_if(F.coalesce(F.col("_earlier") == F.col("prev_run_id"), F.lit(False))).alias("stayed"))
+    found = runs.join(counts, RUN_EMPLOYER, "left").fillna(0, ["listed", "stayed"])
+    return found.select(
+        *RUN_EMPLOYER, "prev_run_id", "listed", (F.col("listed") - F.col("stayed")).alias("appeared"), "stayed",
+        (F.coalesce(F.lag("listed").over(in_order), F.lit(0)) - F.col("stayed")).alias("vanished"), "complete")
+
+
+def listing_turnover(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES) -> DataFrame:
+    pages, watchlist = _pages(spark, data_dir)
+    return turnover(pages, watchlist, max_pages)
 
 
 def cutoffs(pages: DataFrame, watchlist: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
@@ -75,7 +175,7 @@ def cutoffs(pages: DataFrame, watchlist: DataFrame, max_pages: int = MAX_PAGES)
     landed, else 'end'), failed (status other than 200 or an unreadable body)
     or empty. Reaching the cap is 'cap' when later pages landed, else 'end'.
     """
-    marked = page_acceptance(apply_watchlist(distinct_pages(pages), watchlist), max_pages)
+    marked = page_acceptance(apply_watchlist(distinct_pages(without_details(pages)), watchlist), max_pages)
     group = Window.partitionBy(*RUN_EMPLOYER)
     marked = marked.withColumn("_k", F.coalesce(
         F.max(F.when(F.col("accepted"), F.col("page"))).over(group), F.lit(0)))
@@ -106,7 +206,7 @@ def load_counts(pages: DataFrame, watchlist: DataFrame, bronze: DataFrame,
     """Per run with accepted pages: results fetched, rows extracted, loaded and
     skipped as already stored."""
     extract = conform_bronze(extract_postings(pages, watchlist, max_pages))
-    return counts_per_run(accepted_pages(pages, watchlist, max_pages), extract,
+    return counts_per_run(fetched_per_run(accepted_pages(without_details(pages), watchlist, max_pages)), extract,
                           new_postings(extract, bronze.select("job_id")))
 
 
@@ -126,7 +226,7 @@ def fetch_progress(pages: DataFrame, watchlist: DataFrame,
     run's pages: a running sum within each employer, plus the sum of the
     employers searched before it (one row per employer).
     """
-    accepted = accepted_pages(pages, watchlist, max_pages)
+    accepted = accepted_pages(without_details(pages), watchlist, max_pages)
     counted = accepted.select("run_id", "company_name_searched", "company_ord", "page",
                               F.size("results").cast("long").alias("results"))
     in_employer = (Window.partitionBy(*RUN_EMPLOYER).orderBy("page")
@@ -208,8 +308,8 @@ def outcomes(pages: DataFrame) -> DataFrame:
             .when(F.col("results").isNull(), "unreadable")
             .when(F.size("results") == 0, "empty")
             .otherwise("ok"))
-    marked = distinct_pages(pages).select("run_id", "company_name_searched",
-                                          kind.alias("outcome"))
+    marked = distinct_pages(without_details(pages)).select("run_id", "company_name_searched",
+                                                           kind.alias("outcome"))
     return marked.groupBy("run_id", "outcome").agg(
         F.count(F.lit(1)).alias("pages"),
         F.count_distinct("company_name_searched").alias("employers"))

@@ -9,14 +9,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hirescope import schemas
-from hirescope.operators.refine import refine_rows
+from hirescope.operators.refine import SILVER_SOURCES, refine_rows, tie_order
 from hirescope.plans import jobs
 from hirescope.rules import DEFAULT_MARK
+from hirescope.schemas import BRONZE_COLUMNS
 from hirescope.sources.inputs import input_path, read_input
-from hirescope.sources.tables import GoldTable, ParquetTable, ntz_literal
+from hirescope.sources.tables import GoldTable, ParquetTable, rows_after
 from hirescope.workspace import new_run_dir, table_path
 
 
@@ -34,16 +34,20 @@ def silver_table(spark: SparkSession, run_dir: str) -> ParquetTable:
                         merge_columns=True)
 
 
-def silver_view(spark: SparkSession, data_dir: str,
-                processed_at: dt.datetime | None = None) -> DataFrame:
-    """The first Silver run over stored Bronze, as a lazy DataFrame.
+def silver_view(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The first Silver run over stored Bronze, as a lazy DataFrame of the Silver
+    ``columns`` named, or of all.
 
-    Reports over Silver use this so that Catalyst prunes it to the columns
-    they need; the job that stores Silver is :func:`jobs.refine`.
+    Only the Bronze columns behind them, and those that break ties before these, are
+    read and shuffled. The job that stores Silver is :func:`jobs.refine`.
     """
-    bronze = read_input(spark, data_dir, "bronze_postings")
-    mark = dt.datetime.fromisoformat(DEFAULT_MARK)
-    return refine_rows(bronze.where(F.col("extracted_at") > ntz_literal(mark)), processed_at)
+    bronze = rows_after(read_input(spark, data_dir, "bronze_postings"), dt.datetime.fromisoformat(DEFAULT_MARK))
+    if not columns:
+        return refine_rows(bronze)
+    needed = {"job_title"}.union(*(SILVER_SOURCES.get(c, [c]) for c in columns))
+    order = tie_order(BRONZE_COLUMNS)
+    last = max(order.index(c) for c in needed if c in order)
+    return refine_rows(bronze.select("job_id", "extracted_at", *order[:last + 1])).select(*columns)
 
 
 def refined_silver(spark: SparkSession, data_dir: str, label: str = "silver") -> ParquetTable:

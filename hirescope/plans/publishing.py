@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions import exact_share
-from hirescope.operators.gold import gold_rows
+from hirescope.operators.gold import GOLD_INPUT, gold_rows
 from hirescope.plans import jobs
 from hirescope.plans.pipeline import (
     bronze_table,
@@ -53,7 +53,7 @@ def hiring_mix_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How freshly computed Gold rows differ from the stored ones in the months they replace."""
-    new = gold_rows(silver_view(spark, data_dir))
+    new = gold_rows(silver_view(spark, data_dir, *GOLD_INPUT))
     old = read_input(spark, data_dir, "tech_mix_history")
     return change_report(old, new)
 

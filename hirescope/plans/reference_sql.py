@@ -11,8 +11,8 @@ def silver_sql(source: str = "bronze_postings", after: str = "TIMESTAMP '2000-01
                extra: str = "") -> str:
     """One refine run over ``source`` rows loaded after ``after`` (processed_at left out);
     ``extra`` lists added Bronze columns to carry, each followed by a comma."""
-    return SILVER_TEMPLATE.replace("{source}", source).replace("{after}", after).replace(
-        "{extra}", extra)
+    return (SILVER_TEMPLATE.replace("{source}", source).replace("{after}", after).replace("{extra}", extra)
+            .replace("{extra_ties}", extra.replace(",", " NULLS FIRST,")))
 
 
 SILVER_TEMPLATE = r"""
@@ -20,10 +20,10 @@ WITH ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY job_id
     ORDER BY extracted_at, company_name_searched NULLS FIRST, job_title NULLS FIRST,
-             company NULLS FIRST, location NULLS FIRST, description NULLS FIRST,
+             company NULLS FIRST, location NULLS FIRST,
              salary_min NULLS FIRST, salary_max NULLS FIRST, contract_type NULLS FIRST,
              contract_time NULLS FIRST, category NULLS FIRST, created NULLS FIRST,
-             redirect_url NULLS FIRST) AS rn
+             {extra_ties}description NULLS FIRST, redirect_url NULLS FIRST) AS rn
   FROM {source}
   WHERE extracted_at > {after}
 ), kept AS (
@@ -83,6 +83,11 @@ FROM kept
 # Silver as the first refine run over stored Bronze produces it.
 SILVER_SQL = silver_sql()
 
+def gold_sql(silver: str) -> str:
+    """Gold rows of a Silver table given by a query."""
+    return GOLD_SQL.replace(SILVER_SQL, silver)
+
+
 # Gold rows computed from Silver.
 GOLD_SQL = f"""
 WITH silver AS ({SILVER_SQL}),
@@ -109,6 +114,11 @@ SELECT company_clean, capability_domain, year_month,
 FROM totals
 """
 
+def published_sql(new_rows: str) -> str:
+    """The published table after the months of new Gold rows were replaced."""
+    return FINAL_GOLD_SQL.replace(GOLD_SQL, new_rows)
+
+
 # Stored Gold with the months of the new Gold rows wholly replaced.
 FINAL_GOLD_SQL = f"""
 WITH new_rows AS ({GOLD_SQL})
@@ -361,10 +371,10 @@ ranked AS (
   SELECT job_title, row_number() OVER (
     PARTITION BY job_id
     ORDER BY extracted_at, company_name_searched NULLS FIRST, job_title NULLS FIRST,
-             company NULLS FIRST, location NULLS FIRST, description NULLS FIRST,
+             company NULLS FIRST, location NULLS FIRST,
              salary_min NULLS FIRST, salary_max NULLS FIRST, contract_type NULLS FIRST,
              contract_time NULLS FIRST, category NULLS FIRST, created NULLS FIRST,
-             redirect_url NULLS FIRST) AS rn
+             description NULLS FIRST, redirect_url NULLS FIRST) AS rn
   FROM b
 ), fates AS (
   SELECT CASE WHEN rn > 1 THEN 'duplicate'
@@ -449,8 +459,8 @@ def _ww(keywords):
     return "regexp_matches(title_clean, '" + "|".join(parts) + "')"
 
 
-RULE_CHANGE_IMPACT_SQL = over_silver(f"""
-SELECT capability_domain AS old_domain,
+# The domain of a title when keywords must match whole words.
+WHOLE_WORD_DOMAIN_SQL = f"""
   CASE WHEN {_ww(['machine learning', 'ml engineer', 'ai', 'deep learning'])} THEN 'data_ai'
        WHEN {_ww(['data engineer', 'etl', 'analytics', 'business intelligence', 'data'])}
          THEN 'data_ai'
@@ -468,7 +478,11 @@ SELECT capability_domain AS old_domain,
          THEN 'engineering'
        WHEN {_ww(['support', 'service delivery', 'field service', 'technician',
                   'application,support'])} THEN 'support_services'
-       ELSE 'other' END AS new_domain,
+       ELSE 'other' END"""
+
+RULE_CHANGE_IMPACT_SQL = over_silver(f"""
+SELECT capability_domain AS old_domain,
+  {WHOLE_WORD_DOMAIN_SQL} AS new_domain,
   CAST(count(*) AS BIGINT) AS postings
 FROM silver GROUP BY ALL""")
 
@@ -771,3 +785,80 @@ SELECT company_clean, year_month, CAST(count(*) AS BIGINT) AS domains,
        sum(job_count * job_count) / (sum(job_count) * sum(job_count)) AS hhi,
        max(job_count) / sum(job_count) AS top_share
 FROM gold GROUP BY company_clean, year_month""")
+
+
+# ---- everything stored in Bronze -----------------------------------------------
+
+_STORED = "(SELECT * FROM bronze_postings UNION ALL BY NAME SELECT * FROM bronze_increment)"
+REBUILT_SILVER_SQL = silver_sql(_STORED, extra="salary_is_predicted,")
+REPROCESSED_GOLD_SQL = published_sql(gold_sql(REBUILT_SILVER_SQL))
+
+_EDITED = ["job_title", "company", "location", "description", "salary_min", "salary_max", "contract_type",
+           "contract_time", "category", "created"]
+_DIFFERS = ", ".join(f"CASE WHEN {c} IS DISTINCT FROM lag({c}) OVER w THEN '{c}' END" for c in _EDITED)
+POSTING_HISTORY_SQL = f"""
+WITH loads AS (
+  SELECT job_id, extracted_at, {", ".join(_EDITED)}, row_number() OVER (
+    PARTITION BY job_id, extracted_at ORDER BY {", ".join(c + " NULLS FIRST" for c in _EDITED)}) AS rn
+  FROM {_STORED} WHERE job_id IS NOT NULL
+), compared AS (
+  SELECT job_id, extracted_at, row_number() OVER w AS load, concat_ws(',', {_DIFFERS}) AS changed
+  FROM loads WHERE rn = 1 WINDOW w AS (PARTITION BY job_id ORDER BY extracted_at)
+), starts AS (SELECT * FROM compared WHERE load = 1 OR changed <> '')
+SELECT job_id, CAST(row_number() OVER w AS INTEGER) AS version, extracted_at AS valid_from,
+       lead(extracted_at) OVER w AS valid_to, CASE WHEN load > 1 THEN changed END AS changed_fields
+FROM starts WINDOW w AS (PARTITION BY job_id ORDER BY extracted_at)
+"""
+
+SALARY_LAYER_SQL = f"""
+WITH amounts AS (
+  SELECT company_clean, capability_domain, year_month,
+         CASE WHEN isfinite(salary_min) AND salary_min > 0
+              THEN salary_min * CASE WHEN salary_min < 500 THEN 2080 ELSE 1 END END AS a,
+         CASE WHEN isfinite(salary_max) AND salary_max > 0
+              THEN salary_max * CASE WHEN salary_max < 500 THEN 2080 ELSE 1 END END AS b
+  FROM ({REBUILT_SILVER_SQL}) WHERE salary_is_predicted IS DISTINCT FROM '1'
+), pay AS (SELECT *, coalesce((a + b) / 2, a, b) AS pay FROM amounts WHERE a IS NOT NULL OR b IS NOT NULL),
+own AS (SELECT company_clean, capability_domain, year_month, count(*) AS n, median(pay) AS m FROM pay GROUP BY ALL),
+market AS (SELECT capability_domain, year_month, median(pay) AS m FROM pay GROUP BY ALL)
+SELECT own.company_clean, own.capability_domain, own.year_month, own.n AS postings_with_pay,
+       own.m AS median_pay, market.m AS market_median, own.m / market.m AS pay_to_market
+FROM own JOIN market ON own.capability_domain = market.capability_domain
+  AND own.year_month IS NOT DISTINCT FROM market.year_month
+"""
+
+DESCRIPTION_TERMS_SQL = over_silver(r"""
+, described AS (SELECT capability_domain, regexp_replace(lower(description), '[\pL\p{Nd}+#]+…$', '') AS d
+                FROM silver WHERE description IS NOT NULL),
+words AS (SELECT capability_domain, unnest(list_distinct(regexp_extract_all(d, '[\pL\p{Nd}+#]+'))) AS word
+          FROM described),
+sizes AS (SELECT capability_domain, count(*) AS n FROM described GROUP BY ALL),
+counts AS (SELECT capability_domain, word, count(*) AS postings FROM words GROUP BY ALL),
+shares AS (SELECT capability_domain, word, postings, postings / n AS domain_share,
+             sum(postings) OVER (PARTITION BY word) / (SELECT count(*) FROM described) AS overall_share
+           FROM counts JOIN sizes USING (capability_domain))
+SELECT *, domain_share / overall_share AS lift FROM shares""")
+
+LISTING_TURNOVER_SQL = f"""
+WITH ids AS (
+  SELECT DISTINCT run_id, company_name_searched, r.id AS id
+  FROM (SELECT run_id, company_name_searched, unnest(results) AS r FROM ({PAGES_SQL}) WHERE accepted)
+), runs AS (
+  SELECT run_id, company_name_searched, pages_accepted < 10 AND stop_reason IN ('end', 'empty') AS whole,
+         lag(run_id) OVER w AS prev_run_id, lag(whole) OVER w AS whole_before
+  FROM ({PAGE_CUTOFFS_SQL}) WHERE pages_accepted > 0
+  WINDOW w AS (PARTITION BY company_name_searched ORDER BY run_id)
+), counts AS (
+  SELECT r.*, (SELECT count(id) FROM ids i WHERE i.run_id = r.run_id
+                 AND i.company_name_searched = r.company_name_searched) AS listed,
+         (SELECT count(id) FROM ids i WHERE i.run_id = r.prev_run_id
+                 AND i.company_name_searched = r.company_name_searched) AS before,
+         (SELECT count(*) FROM ids i JOIN ids j ON i.id = j.id AND j.run_id = r.prev_run_id
+                 AND j.company_name_searched = r.company_name_searched
+          WHERE i.run_id = r.run_id AND i.company_name_searched = r.company_name_searched) AS stayed
+  FROM runs r
+)
+SELECT run_id, company_name_searched, prev_run_id, listed, listed - stayed AS appeared, stayed,
+       coalesce(before, 0) - stayed AS vanished, whole AND coalesce(whole_before, false) AS complete
+FROM counts
+"""

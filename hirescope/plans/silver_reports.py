@@ -22,7 +22,7 @@ def breakdown(silver: DataFrame) -> DataFrame:
 
 
 def domain_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    return breakdown(silver_view(spark, data_dir))
+    return breakdown(silver_view(spark, data_dir, "capability_domain"))
 
 
 def other_titles(silver: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def other_titles(silver: DataFrame) -> DataFrame:
 
 
 def unclassified_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return other_titles(silver_view(spark, data_dir))
+    return other_titles(silver_view(spark, data_dir, "capability_domain", "title_clean", "company_clean"))
 
 
 def multi_rule_titles(silver: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def multi_rule_titles(silver: DataFrame) -> DataFrame:
 
 
 def ambiguous_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return multi_rule_titles(silver_view(spark, data_dir))
+    return multi_rule_titles(silver_view(spark, data_dir, "title_clean", "capability_domain"))
 
 
 def whole_word_impact(silver: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def whole_word_impact(silver: DataFrame) -> DataFrame:
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return whole_word_impact(silver_view(spark, data_dir))
+    return whole_word_impact(silver_view(spark, data_dir, "title_clean", "capability_domain"))
 
 
 def seniority_by_month(silver: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def seniority_by_month(silver: DataFrame) -> DataFrame:
 
 
 def seniority_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seniority_by_month(silver_view(spark, data_dir))
+    return seniority_by_month(silver_view(spark, data_dir, "company_clean", "year_month", "seniority"))
 
 
 def remote_by_month(silver: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def remote_by_month(silver: DataFrame) -> DataFrame:
 
 
 def remote_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return remote_by_month(silver_view(spark, data_dir))
+    return remote_by_month(silver_view(spark, data_dir, "company_clean", "year_month", "is_remote"))
 
 
 def demand_by_city(silver: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def demand_by_city(silver: DataFrame) -> DataFrame:
 
 
 def city_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demand_by_city(silver_view(spark, data_dir))
+    return demand_by_city(silver_view(spark, data_dir, "city", "capability_domain", "company_clean"))
 
 
 def domain_by_seniority(silver: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def domain_by_seniority(silver: DataFrame) -> DataFrame:
 
 
 def domain_seniority_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return domain_by_seniority(silver_view(spark, data_dir))
+    return domain_by_seniority(silver_view(spark, data_dir, "capability_domain", "seniority", "is_remote"))
 
 
 def tech_ratio(silver: DataFrame, domains=TECH_DOMAINS) -> DataFrame:
@@ -116,7 +116,7 @@ def tech_ratio(silver: DataFrame, domains=TECH_DOMAINS) -> DataFrame:
 
 
 def tech_ratio_by_company_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tech_ratio(silver_view(spark, data_dir))
+    return tech_ratio(silver_view(spark, data_dir, "company_clean", "year_month", "capability_domain"))
 
 
 def _has_salary() -> F.Column:
@@ -137,7 +137,7 @@ def salary_ranges(silver: DataFrame) -> DataFrame:
 
 
 def salary_by_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    return salary_ranges(silver_view(spark, data_dir))
+    return salary_ranges(silver_view(spark, data_dir, "capability_domain", "salary_min", "salary_max"))
 
 
 def contract_kinds(silver: DataFrame) -> DataFrame:
@@ -146,7 +146,7 @@ def contract_kinds(silver: DataFrame) -> DataFrame:
 
 
 def contract_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return contract_kinds(silver_view(spark, data_dir))
+    return contract_kinds(silver_view(spark, data_dir, "company_clean", "contract_type", "contract_time"))
 
 
 def category_vs_domain(silver: DataFrame) -> DataFrame:
@@ -157,7 +157,7 @@ def category_vs_domain(silver: DataFrame) -> DataFrame:
 
 
 def category_domain_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_vs_domain(silver_view(spark, data_dir))
+    return category_vs_domain(silver_view(spark, data_dir, "category", "capability_domain"))
 
 
 def latency(silver: DataFrame) -> DataFrame:
@@ -177,7 +177,7 @@ def latency(silver: DataFrame) -> DataFrame:
 
 
 def listing_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latency(silver_view(spark, data_dir))
+    return latency(silver_view(spark, data_dir, "capability_domain", "created", "extracted_at"))
 
 
 def match_rate(silver: DataFrame) -> DataFrame:
@@ -193,7 +193,7 @@ def match_rate(silver: DataFrame) -> DataFrame:
 
 
 def employer_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return match_rate(silver_view(spark, data_dir))
+    return match_rate(silver_view(spark, data_dir, "company", "company_clean", "company_name_searched"))
 
 
 def salary_quartiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -212,7 +212,7 @@ def salary_quartiles(silver: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def approx_salary_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return salary_quartiles(silver_view(spark, data_dir))
+    return salary_quartiles(silver_view(spark, data_dir, "capability_domain", "salary_min", "salary_max"))
 
 
 def frequent_titles(silver: DataFrame, k: int = 20) -> DataFrame:
@@ -222,4 +222,4 @@ def frequent_titles(silver: DataFrame, k: int = 20) -> DataFrame:
 
 
 def approx_top_titles(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    return frequent_titles(silver_view(spark, data_dir), k)
+    return frequent_titles(silver_view(spark, data_dir, "title_clean"), k)

@@ -45,24 +45,40 @@ def scan_pages(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.SEARCH_PAGE).parquet(path)
 
 
+RESPONSE = T.StructType([f for f in schemas.SEARCH_PAGE.fields if f.name != "results"]
+                        + [T.StructField("body", T.StringType())])
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Landed search responses (``RESPONSE``) as result pages.
+
+    ``body`` is the raw JSON text that the search service returned, an object whose
+    ``results`` list holds the postings. Fields that a posting does not have here are
+    ignored. A body that is no such object gives NULL ``results``, so the page counts as
+    failed. ``fetched_at`` stays the time at which the response was fetched.
+    """
+    body = T.StructType([T.StructField("results", T.ArrayType(schemas.POSTING_RESULT))])
+    return responses.select(
+        *[F.col(f.name).cast(f.dataType) for f in schemas.SEARCH_PAGE.fields if f.name != "results"],
+        F.from_json("body", body)["results"].alias("results"))
+
+
+def scan_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Landed search responses stored as Parquet, their bodies parsed."""
+    return parse_responses(spark.read.schema(RESPONSE).parquet(path))
+
+
 def scan_pages_json(spark: SparkSession, path: str) -> DataFrame:
-    """Landed result pages as raw JSON responses.
+    """Landed result pages as one raw JSON file each.
 
     The layout is ``run_id=<id>/company_name_searched=<name>/page=<n>/*.json``,
-    each file one response body holding ``results``. A malformed body reads as
-    NULL ``results``, so it counts as a failed page.
+    each file one response body. The time at which the file was written counts as the
+    time of the fetch.
     """
-    body = T.StructType([T.StructField("results", T.ArrayType(schemas.POSTING_RESULT))])
-    part = T.StructType(body.fields + [
-        T.StructField("run_id", T.LongType()),
-        T.StructField("company_name_searched", T.StringType()),
-        T.StructField("page", T.IntegerType()),
-    ])
-    raw = (spark.read.schema(part).option("multiLine", True)
-           .option("mode", "PERMISSIVE").json(path))
-    return raw.select(
-        "run_id", "company_name_searched", "page",
-        F.current_timestamp().alias("fetched_at"),
-        F.when(F.col("results").isNotNull(), F.lit(200)).otherwise(F.lit(500)).alias("http_status"),
-        "results",
-    )
+    names = T.StructType([T.StructField("value", T.StringType()),
+                          *[schemas.SEARCH_PAGE[c] for c in ("run_id", "company_name_searched", "page")]])
+    files = spark.read.schema(names).option("wholetext", True).text(path)
+    pages = parse_responses(files.select(
+        "run_id", "company_name_searched", "page", F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(200).alias("http_status"), F.col("value").alias("body")))
+    return pages.withColumn("http_status", F.when(F.col("results").isNotNull(), 200).otherwise(500))

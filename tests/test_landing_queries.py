@@ -13,6 +13,8 @@ CASES = [
     (landing.extract_company_coverage, ref.EXTRACT_COMPANY_COVERAGE_SQL),
     (landing.top_categories, ref.TOP_CATEGORIES_SQL),
     (landing.watchlist_gaps, ref.WATCHLIST_GAPS_SQL),
+    (landing.listing_turnover, ref.LISTING_TURNOVER_SQL),
+    (landing.restore_extract_backup, ref.INGEST_PAGES_SQL),
     (landing.fetch_outcomes, ref.FETCH_OUTCOMES_SQL),
 ]
 

@@ -5,6 +5,7 @@ import pytest
 from hirescope.plans import (
     bronze_reports,
     dashboard,
+    insights,
     publishing,
     refining,
     reviews,
@@ -38,6 +39,9 @@ CASES = [
     (bronze_reports.bronze_quality_report, ref.BRONZE_QUALITY_REPORT_SQL),
     (bronze_reports.duplicate_job_ids, ref.DUPLICATE_JOB_IDS_SQL),
     (bronze_reports.employer_aliases, ref.EMPLOYER_ALIASES_SQL),
+    (insights.posting_history, ref.POSTING_HISTORY_SQL),
+    (insights.salary_layer, ref.SALARY_LAYER_SQL),
+    (insights.description_terms, ref.DESCRIPTION_TERMS_SQL),
     (dashboard.tech_intensity_leaderboard, ref.TECH_INTENSITY_LEADERBOARD_SQL),
     (dashboard.month_over_month_change, ref.MONTH_OVER_MONTH_CHANGE_SQL),
     (dashboard.dominant_shift, ref.DOMINANT_SHIFT_SQL),

@@ -14,8 +14,8 @@ def _plan(df):
 def test_broadcast_only_below_the_limit(spark):
     small = spark.createDataFrame([(str(i),) for i in range(5)], "job_id string")
     big = spark.range(1000).selectExpr("CAST(id AS STRING) AS job_id")
-    assert "BroadcastHashJoin" in _plan(big.join(broadcast_if_small(small, 10), "job_id"))
-    checked = broadcast_if_small(big, 10)
+    assert "BroadcastHashJoin" in _plan(big.join(broadcast_if_small(small, 1000), "job_id"))
+    checked = broadcast_if_small(big, 1000)
     assert checked is big
 
 
@@ -24,7 +24,7 @@ def test_keys_present_same_answer_either_way(spark):
     store = spark.createDataFrame([("1",), ("1",), ("2",), (None,), ("4",)], "job_id string")
     batch = spark.createDataFrame([("1",), ("3",), ("3",), (None,), ("4",)], "job_id string")
     probed = sorted(r[0] for r in keys_present(store, batch).collect())
-    shuffled = sorted(r[0] for r in keys_present(store, batch, max_broadcast_keys=1).collect())
+    shuffled = sorted(r[0] for r in keys_present(store, batch, max_bytes=1).collect())
     assert probed == shuffled == ["1", "4"]
     assert "BroadcastHashJoin" in _plan(keys_present(store, batch))
 
