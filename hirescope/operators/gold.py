@@ -25,21 +25,31 @@ def monthly_counts(tech: DataFrame) -> DataFrame:
 
 
 def add_mix_metrics(counts: DataFrame) -> DataFrame:
-    """Totals, shares and ranks over the employer-month and the month.
+    """Totals, shares and ranks over the employer-month, and the total's rank in the month.
 
-    Counts are brought together by month once; both windows then reuse that
-    distribution, since hashing on the month also clusters each employer-month.
+    A month's distinct totals are far fewer than its employers, so they are ranked by
+    themselves and joined back: no task holds a whole month.
     """
-    by_month = counts.repartition("year_month")
     company_month = Window.partitionBy("company_clean", "year_month")
     by_count = company_month.orderBy(F.desc("job_count"))
-    by_total = Window.partitionBy("year_month").orderBy(F.desc("total_tech_jobs"))
-    return (by_month
-            .withColumn("total_tech_jobs", F.sum("job_count").over(company_month))
-            .withColumn("tech_share", exact_share(F.col("job_count"), F.col("total_tech_jobs")))
-            .withColumn("capability_rank", F.rank().over(by_count))
-            .withColumn("dominant_capability", F.col("capability_rank") == 1)
-            .withColumn("tech_intensity_rank", F.dense_rank().over(by_total)))
+    mixed = (counts
+             .withColumn("total_tech_jobs", F.sum("job_count").over(company_month))
+             .withColumn("tech_share", exact_share(F.col("job_count"), F.col("total_tech_jobs")))
+             .withColumn("capability_rank", F.rank().over(by_count))
+             .withColumn("dominant_capability", F.col("capability_rank") == 1))
+    return rank_totals(mixed, "total_tech_jobs", "year_month", "tech_intensity_rank")
+
+
+def rank_totals(rows: DataFrame, total: str, group: str, name: str, gaps: bool = False) -> DataFrame:
+    """``rows`` with the rank ``name`` of their ``total`` in their ``group``, largest first. With
+    ``gaps``, ranks count the rows before, else the distinct totals."""
+    totals = rows.groupBy(F.col(group).alias("_group"), F.col(total).alias("_total")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    down = Window.partitionBy("_group").orderBy(F.desc("_total"))
+    rank = F.sum("_n").over(down) - F.col("_n") + 1 if gaps else F.row_number().over(down)
+    ranked = totals.select("_group", "_total", rank.cast("int").alias(name))
+    return (rows.join(ranked, rows[group].eqNullSafe(ranked["_group"]) & (rows[total] == ranked["_total"]))
+            .drop("_group", "_total"))
 
 
 def conform_gold(df: DataFrame) -> DataFrame:

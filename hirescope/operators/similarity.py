@@ -15,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Sets of one bucket that a task compares with the whole bucket.
+BUCKET_PART = 2000
+
 
 def shingles(text: Column) -> Column:
     """Distinct runs of three consecutive words of the lower-cased text, words
@@ -33,19 +36,11 @@ def shingles(text: Column) -> Column:
     return F.coalesce(F.array_sort(F.array_distinct(grams)), F.array().cast("array<string>"))
 
 
-def minhash(sets: Column, count: int) -> Column:
-    """``count`` MinHash values of a set of strings, one seeded hash each,
-    as a per-row expression."""
-    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)),
-                       lambda i: F.array_min(F.transform(sets, lambda s: F.xxhash64(i, s))))
-
-
 def minhash_signatures(sets: DataFrame, id_col: str, set_col: str, count: int) -> DataFrame:
     """MinHash signatures as an aggregate: one row per set element carrying
     ``count`` seeded hashes (plain generated code), then per-set minimums.
 
-    Partial aggregation keeps the shuffle at one row per set and task, and
-    the values equal those of :func:`minhash`.
+    Partial aggregation keeps the shuffle at one row per set and task.
     """
     elements = sets.select(id_col, F.explode(set_col).alias("_e"))
     hashed = elements.select(id_col, *[F.xxhash64(F.lit(i), F.col("_e")).alias(f"_h{i}")
@@ -54,6 +49,20 @@ def minhash_signatures(sets: DataFrame, id_col: str, set_col: str, count: int) -
     return mins.select(id_col, F.array(*[F.col(f"_h{i}") for i in range(count)]).alias("sig"))
 
 
+def _bucket_pairs(keys: DataFrame) -> DataFrame:
+    """Distinct pairs ``set_a < set_b`` of sets that share a bucket of some band. A large
+    bucket is dealt into parts: each part of its sets meets all of them in its own task."""
+    parts = F.ceil(F.col("n") / BUCKET_PART).cast("int")
+    shared = keys.join(keys.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"),
+                       ["band", "bucket"])
+    a = shared.select("band", "bucket", F.pmod(F.xxhash64("set_id"), parts).cast("int").alias("part"),
+                      F.col("set_id").alias("set_a"))
+    b = shared.select("band", "bucket", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+                      F.col("set_id").alias("set_b"))
+    return (a.join(b, ["band", "bucket", "part"]).where(F.col("set_a") < F.col("set_b"))
+            .select("set_a", "set_b").distinct())
+
+
 def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str,
                          threshold: float = 0.7, bands: int = 15, rows: int = 4) -> DataFrame:
     """Pairs ``id_a < id_b`` of documents whose shingle Jaccard similarity is at
@@ -73,12 +82,7 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str,
     band_keys = signatures.select("set_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))
-    a, b = band_keys.alias("a"), band_keys.alias("b")
-    candidates = (a.join(b, (F.col("a.band") == F.col("b.band"))
-                         & (F.col("a.bucket") == F.col("b.bucket"))
-                         & (F.col("a.set_id") < F.col("b.set_id")))
-                  .select(F.col("a.set_id").alias("set_a"), F.col("b.set_id").alias("set_b"))
-                  .distinct())
+    candidates = _bucket_pairs(band_keys)
     shs = sets.select("set_id", "sh")
     with_sets = (candidates
                  .join(shs.withColumnsRenamed({"set_id": "set_a", "sh": "sh_a"}), "set_a")

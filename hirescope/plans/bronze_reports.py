@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions import clean_company, is_usable_title
@@ -21,6 +21,11 @@ def _stack(df: DataFrame, names: list[str]) -> DataFrame:
     return x.select("x.check", "x.row_count")
 
 
+def row_digest() -> Column:
+    """A digest of all Bronze columns, so that equal rows meet without moving their texts."""
+    return F.sha2(F.to_json(F.struct(*BRONZE_COLUMNS), {"ignoreNullFields": "false"}), 256)
+
+
 def quality_report(bronze: DataFrame) -> DataFrame:
     """Rows flagged by each known kind of dirt; every check is listed."""
     flags = bronze.agg(
@@ -35,7 +40,7 @@ def quality_report(bronze: DataFrame) -> DataFrame:
     per_id = (bronze.where(F.col("job_id").isNotNull()).groupBy("job_id")
               .agg(F.count(F.lit(1)).alias("n")))
     repeated = per_id.agg(F.sum(F.when(F.col("n") > 1, F.col("n"))).alias("repeated_job_id"))
-    per_row = bronze.groupBy(*BRONZE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    per_row = bronze.groupBy(row_digest()).agg(F.count(F.lit(1)).alias("n"))
     exact = per_row.agg(F.sum(F.col("n") - 1).alias("exact_repeat"))
     stacked = (_stack(flags, ["rows", "null_job_id", "unusable_title", "null_created",
                               "created_after_extracted", "salary_min_above_max"])
@@ -54,7 +59,8 @@ def repeated_ids(bronze: DataFrame) -> DataFrame:
     Identical rows are collapsed first (an aggregate, combined map-side), so a
     flood of copies of one row never lands whole in one task.
     """
-    versions = (bronze.where(F.col("job_id").isNotNull()).groupBy(*BRONZE_COLUMNS)
+    versions = (bronze.where(F.col("job_id").isNotNull())
+                .groupBy("job_id", "extracted_at", "company_name_searched", row_digest())
                 .agg(F.count(F.lit(1)).alias("n")))
     per_id = versions.groupBy("job_id").agg(
         F.sum("n").alias("copies"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirescope.functions import month_index
-from hirescope.operators.gold import GOLD_INPUT, gold_rows
+from hirescope.operators.gold import GOLD_INPUT, gold_rows, rank_totals
 from hirescope.plans.pipeline import published_gold, silver_view
 from hirescope.rules import TECH_DOMAINS
 
@@ -97,8 +97,7 @@ def leaders_per_domain(gold: DataFrame) -> DataFrame:
     """Employers ranked within each domain by postings over all months (gaps after ties)."""
     totals = (gold.groupBy("capability_domain", "company_clean")
               .agg(F.sum("job_count").alias("total_jobs")))
-    w = Window.partitionBy("capability_domain").orderBy(F.desc("total_jobs"))
-    return (totals.withColumn("leader_rank", F.rank().over(w))
+    return (rank_totals(totals, "total_jobs", "capability_domain", "leader_rank", gaps=True)
             .orderBy("capability_domain", "leader_rank", "company_clean"))
 
 

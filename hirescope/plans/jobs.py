@@ -24,6 +24,10 @@ from hirescope.schemas import BRONZE_COLUMNS
 from hirescope.sources.tables import GoldTable, ParquetTable, high_water_mark, rows_after
 
 log = logging.getLogger("hirescope")
+if not log.hasHandlers() and log.level == logging.NOTSET:
+    # Run reports are shown unless the application has set up logging itself.
+    log.addHandler(logging.StreamHandler())
+    log.setLevel(logging.INFO)
 
 
 @dataclass

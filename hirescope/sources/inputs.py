@@ -63,11 +63,6 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         F.from_json("body", body)["results"].alias("results"))
 
 
-def scan_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Landed search responses stored as Parquet, their bodies parsed."""
-    return parse_responses(spark.read.schema(RESPONSE).parquet(path))
-
-
 def scan_pages_json(spark: SparkSession, path: str) -> DataFrame:
     """Landed result pages as one raw JSON file each.
 

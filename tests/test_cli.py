@@ -24,3 +24,17 @@ def test_jobs_from_the_command_line(spark):
     assert main(["repair", "--late", bronze, "--silver", silver])["appended"] <= 1
     ids = spark.read.parquet(silver).where("job_id IS NOT NULL")
     assert ids.count() == ids.select("job_id").distinct().count()
+
+
+def test_tables_and_cycles_from_the_command_line(spark, tmp_path):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert main(["setup", "--root", str(tmp_path)])["rows"] == {"bronze": 0, "silver": 0, "gold": 0}
+    store = [part for name in ("bronze", "silver", "gold") for part in (f"--{name}", str(tmp_path / name))]
+    cycles = ["cycles", "--pages", f"{data}/search_pages.parquet", "--watchlist", f"{data}/watch_employers.parquet",
+              "--run-log", str(tmp_path / "log"), *store]
+    runs = main(cycles)["runs"]
+    assert runs and sum(r["loaded"] for r in runs) == spark.read.parquet(str(tmp_path / "bronze")).count()
+    assert main(cycles)["runs"] == runs
+    domains = main(["reprocess", *store])["domains"]
+    assert sum(domains.values()) == spark.read.parquet(str(tmp_path / "silver")).count()
+    assert main(["setup", "--root", str(tmp_path), "--reset"])["rows"] == {"bronze": 0, "silver": 0, "gold": 0}
