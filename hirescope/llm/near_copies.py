@@ -39,6 +39,8 @@ COORDINATES = 20
 #: Largest share of pairs exactly at the threshold that may go unnoticed.
 MISSED = 1e-5
 TILE = 1024
+#: Shingles of a set that counts as one member of a tile.
+USUAL = 1000
 
 
 def matching(percent: int) -> tuple[int, int]:
@@ -205,17 +207,19 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     rows = spark.read.parquet(f"{folder}/signatures")
     usable = rows.where("doc_id IS NOT NULL AND n_shingles > 0")
     (usable.groupBy("set_key", "set_key2")
-     .agg(F.min(F.struct("doc_id", "text_key", "coordinates")).alias("least"))
-     .select("set_key", "set_key2", F.col("least.doc_id").alias("first_doc"),
+     .agg(F.min(F.struct("doc_id", "text_key", "coordinates")).alias("least"), F.first("n_shingles").alias("n_shingles"))
+     .select("set_key", "set_key2", "n_shingles", F.col("least.doc_id").alias("first_doc"),
              F.col("least.text_key").alias("text_key"), F.xxhash64("set_key", "set_key2").alias("set_id"),
              F.col("least.coordinates").alias("coordinates"))
      .write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
     families = connected_components(_families(sets, coordinates, matches))
-    sizes = families.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    families = families.join(sets.select(F.col("set_id").alias("node"), F.col("first_doc").alias("doc_id"),
+                                         "text_key", "n_shingles"), "node")
+    # Large sets count for several, so that a tile is bounded in shingles too.
+    sizes = families.groupBy("component").agg(F.greatest(
+        F.count(F.lit(1)), F.ceil(F.sum("n_shingles") / USUAL)).alias("size"))
     members = (families.join(sizes, "component")
-               .join(sets.select(F.col("set_id").alias("node"), F.col("first_doc").alias("doc_id"),
-                                 "text_key"), "node")
                .select(F.col("node").alias("set_id"), F.col("component").alias("family"), "size",
                        "doc_id", "text_key"))
     links = _confirmed(docs, members, words, percent)

@@ -10,7 +10,6 @@ steps for each jump.
 
 from __future__ import annotations
 
-from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +18,15 @@ from pyspark.sql import functions as F
 
 from hirescope.llm.annotate import annotate
 from hirescope.llm.wordspans import ALPHANUMERIC, mix, span_hashes, spans, text_bytes
+from hirescope.workspace import new_run_dir
 
 WINDOW = 13
 SUFFIX = 3
 LANE = 512
 _SLOTS = 20
-#: Benchmark text that one search holds; a larger benchmark takes several passes.
-BLOCK_BYTES = 16 << 20
+#: Benchmark text that one search holds. A larger benchmark takes several passes, so
+#: many of which run at a time.
+BLOCK_BYTES, PASSES = 8 << 20, 4
 
 
 def words_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,23 +45,21 @@ def _combined(words: np.ndarray, last: np.ndarray, size: int) -> np.ndarray:
 
 
 class WindowSearch:
-    """Finds all windows of one length."""
+    """Finds all windows of ``size`` words that start at ``starts`` in ``flat``."""
 
-    def __init__(self, windows: list[np.ndarray], items: list[int]):
-        table = np.stack(windows)
-        self.size = table.shape[1]
+    def __init__(self, flat: np.ndarray, starts: np.ndarray, items: np.ndarray, size: int):
+        self.flat, self.size = flat, size
         self.suffix = min(SUFFIX, self.size)
-        flat = table.ravel()
-        last = np.arange(len(table)) * self.size + self.size - 1
+        last = starts + size - 1
         self.shifts = np.full(1 << _SLOTS, self.size - self.suffix + 1, np.uint8)
         for back in range(self.size - self.suffix, -1, -1):
             self.shifts[self._slot(_combined(flat, last - back, self.suffix))] = back
         keys = _combined(flat, last, self.size)
         order = np.argsort(keys, kind="stable")
-        self.items = np.array(items)[order]
+        self.items = items[order]
         self.keys, self.first = np.unique(keys[order], return_index=True)
         self.count = np.diff(np.append(self.first, len(order)))
-        self.windows = table[order[self.first]]
+        self.windows = starts[order[self.first]]
         self.suffixes = np.unique(_combined(flat, last, self.suffix))
 
     @staticmethod
@@ -89,7 +88,7 @@ class WindowSearch:
         last, window = last[window >= 0], window[window >= 0]
         same = np.ones(len(last), dtype=bool)
         for k in range(self.size):
-            same &= words[last - (self.size - 1 - k)] == self.windows[window, k]
+            same &= words[last - (self.size - 1 - k)] == self.flat[self.windows[window] + k]
         return last[same], window[same]
 
 
@@ -101,13 +100,14 @@ def _position(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
 def searches(item_ids: list[str | None], texts: list[str | None]) -> tuple[list[str | None], list[WindowSearch]]:
     """One search for each window length that the items need."""
     words, first = words_of(pa.array(texts, pa.string()))
-    by_size: dict[int, tuple[list, list]] = defaultdict(lambda: ([], []))
-    for item, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist())):
-        size = min(WINDOW, b - a)
-        for start in range(a, b - size + 1) if size else ():
-            by_size[size][0].append(words[start:start + size])
-            by_size[size][1].append(item)
-    return item_ids, [WindowSearch(*found) for found in by_size.values()]
+    counts = np.diff(first)
+    found = []
+    for size in np.unique(np.minimum(counts[counts > 0], WINDOW)).tolist():
+        items = np.flatnonzero(np.minimum(counts, WINDOW) == size)
+        windows = counts[items] - size + 1
+        ahead = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+        found.append(WindowSearch(words, np.repeat(first[items], windows) + ahead, np.repeat(items, windows), size))
+    return item_ids, found
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -133,6 +133,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                                             for c in ("item_id", "text"))))
         found = annotate(found, lambda batch, held=held: _mark(batch, *held.value),
                          "hits binary, items array<string>, n_words long, n_hit long")
+        if block % PASSES == PASSES - 1 and block + 1 < blocks:
+            # Stored, so that the next passes do not hold these searches too.
+            folder = f"{new_run_dir(docs.sparkSession, 'passages')}/marked"
+            found.write.parquet(folder)
+            found = docs.sparkSession.read.parquet(folder)
     return found.withColumn("items", F.array_sort(F.array_distinct("items"))).drop("hits")
 
 

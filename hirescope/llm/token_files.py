@@ -24,7 +24,6 @@ from hirescope.llm.tokens import encoder, gather, tokenizer_json
 from hirescope.llm.wordspans import slices
 
 SHARD_TOKENS = 1 << 20
-ROUNDS = 4
 RULES_A_ROUND = 4000
 LEAST_USES = 8
 _SLOTS = 20
@@ -32,14 +31,13 @@ _SLOTS = 20
 
 def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, int]:
     """Symbols and rules (pairs of symbols) for a shard's ids, and the first rule's
-    symbol. Rule k stands for symbol ``base + k``."""
-    base = int(ids.max(initial=0)) + 1
-    half = 16 if base + ROUNDS * RULES_A_ROUND < 1 << 16 else 32
-    pair = np.uint32 if half == 16 else np.uint64
-    symbols, rules = ids.astype(pair), [np.zeros(0, pair)]
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
+    symbol. Rule k stands for symbol ``base + k``. Rounds go on until no pair occurs
+    ``LEAST_USES`` times; pairs with ``end_id`` are left as they are."""
+    base = first = int(ids.max(initial=0)) + 1
+    symbols, rules = ids, [np.zeros((0, 2), np.uint32)]
+    while len(symbols) > 1:
+        half, pair = (16, np.uint32) if first <= 1 << 16 else (32, np.uint64)
+        symbols = symbols.astype(pair)
         pairs = (symbols[:-1] << pair(half)) | symbols[1:]
         ordered = np.sort(pairs)
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
@@ -61,16 +59,15 @@ def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, int]
         fresh = np.concatenate([[True], np.diff(at) > 1])
         run = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
         at = at[(np.arange(len(at)) - run) % 2 == 0]
-        first = base + sum(map(len, rules))
-        symbols[at] = (rule[at] + first).astype(pair)
+        symbols = symbols.astype(np.uint32)
+        symbols[at] = rule[at] + first
         stays = np.ones(len(symbols), dtype=bool)
         stays[at + 1] = False
         symbols = symbols[stays]
-        rules.append(best)
-    width = np.uint16 if half == 16 else np.uint32
-    joined = np.concatenate(rules)
-    halves = np.stack([joined >> pair(half), joined & pair((1 << half) - 1)], axis=1)
-    return symbols.astype(width), halves.astype(width), base
+        rules.append(np.stack([best >> pair(half), best & mask], axis=1).astype(np.uint32))
+        first += len(best)
+    width = np.uint16 if first <= 1 << 16 else np.uint32
+    return symbols.astype(width), np.concatenate(rules).astype(width), base
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
