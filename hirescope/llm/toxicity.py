@@ -2,7 +2,7 @@
 
 Texts are folded first: lower case, look-alike letters and digits to the Latin
 letters they stand for, everything else to spaces. The lexicon holds beginnings of
-words that mark toxic documents in a labelled sample, weighted by their log-odds,
+words, and whole short words, that mark toxic documents in a labelled sample, weighted by their log-odds,
 and exception phrases: a match with its next word that only clean documents have.
 A text's matched weight, in total and for its length, gives the score through a
 logistic curve fitted on the same sample.
@@ -30,9 +30,11 @@ LOOK_ALIKES = {"а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y",
                "ј": "j", "к": "k", "м": "m", "т": "t", "в": "b", "н": "h", "α": "a", "ο": "o", "ι": "i",
                "ν": "v", "ρ": "p", "τ": "t", "κ": "k", "υ": "u", "ε": "e",
                "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
+#: Letters in the beginning of a word. Words of two letters up to the shortest count whole.
 SHORTEST, LONGEST = 4, 12
-#: Least log-likelihood ratio of a lexicon entry, and least documents behind an exception.
-LEAST_EVIDENCE = 30.0
+#: Least log-likelihood ratio of a lexicon entry, which a harmless word reaches about once
+#: in 100,000, and least documents behind an exception.
+LEAST_EVIDENCE = 20.0
 LEAST_EXCEPTION = 3
 _TABLE = {c: " " for c in range(128) if not chr(c).isalpha()} | {ord(a): b for a, b in LOOK_ALIKES.items()}
 _WIDE = {c + 0xFEE0: chr(c).lower() for c in range(0x21, 0x7F) if chr(c).isalpha()}
@@ -43,9 +45,17 @@ def folded(text: str) -> str:
     return f" {text.lower().translate(_TABLE | _WIDE if 'ａ' <= max(text, default='') else _TABLE)} "
 
 
+def entries(text: str) -> set[str]:
+    """What a text offers the lexicon: the beginnings of its words, and its short words
+    with the space after them."""
+    words = set(folded(text).split())
+    return ({w[:n] for w in words for n in range(SHORTEST, min(LONGEST, len(w)) + 1)}
+            | {f"{w} " for w in words if 2 <= len(w) < SHORTEST})
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """Weights of word beginnings, exception phrases, and the logistic curve's
+    """Weights of :func:`entries`, exception phrases, and the logistic curve's
     coefficients for (1, total weight, weight for the length)."""
     weights: dict[str, float]
     exceptions: frozenset[str] = frozenset()
@@ -129,8 +139,7 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
         for batch in slices(batches, "text"):
             counts = Counter(), Counter()
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-                words = set(folded(text).split())
-                counts[label].update({w[:n] for w in words for n in range(SHORTEST, min(LONGEST, len(w)) + 1)})
+                counts[label].update(entries(text))
             terms = list(counts[0].keys() | counts[1].keys())
             yield pa.record_batch([pa.array(terms, pa.string()), *(
                 pa.array([counts[label][t] for t in terms], pa.int64()) for label in (1, 0))], ["term", "a", "b"])
@@ -165,6 +174,7 @@ def learn_lexicon(sample: DataFrame) -> Lexicon:
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1, over whole texts. NULL counts as empty."""
+    """``docs`` with ``score``, from 0 to 1, over whole texts. NULL counts as empty; repeated
+    rows are scored alike."""
     return annotate(docs, lambda batch: [pa.array(lexicon.ready().scores(batch.column("text").to_pylist()))],
                     "score double")
