@@ -1,10 +1,11 @@
-"""Packing documents into fixed windows in the corpus's source proportions.
+"""Packing documents into fixed windows that hold the sources in set proportions.
 
 Every source is a queue of runs: documents cut into at most ``RUN_TOKENS`` ids.
 Sources are served by deficit round-robin. A round credits each source with its
 share of one window; a run is served in the first round in which its source's
-credit covers it, and what is left carries over to the next round. Since no
-queue runs dry early, that round follows from the run's place in its queue, so
+credit covers it, and what is left carries over to the next round. When a queue
+runs dry, the others take over its share in proportion to their own. The round
+of a run follows from its place in its queue and the lengths of the queues, so
 rounds, windows and their order are computed in parallel: totals per task and
 source give the places, totals per stretch of rounds give the positions.
 
@@ -16,11 +17,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirescope.llm.tokens import encoder, tokenizer_json
@@ -68,7 +71,26 @@ def token_runs(docs: DataFrame, end_id: int, tokenizer: str | None) -> DataFrame
                                   "doc_tokens long, before long, ids binary")
 
 
-def pack(docs: DataFrame, end_id: int, tokenizer: str | None = None) -> DataFrame:
+def _served(queues: DataFrame, total: int, targets: dict[str, float]) -> Column:
+    """Ids that all sources have been served once a run's source has had the run: its place
+    in the queue over its share tells how far each other queue has come by then."""
+    if any(share <= 0 for share in targets.values()) or sum(targets.values()) > 1 + 1e-9:
+        raise ValueError("Target shares must be above 0 and sum to 1 at most")
+    named = {row["source"]: row["source_tokens"] for row in queues.where("earlier = 0")
+             .where(F.col("source").isin(list(targets))).select("source", "source_tokens").distinct().collect()}
+    others, left = total - sum(named.values()), 1 - sum(targets.values())
+    if others and left < 1e-9:
+        raise ValueError("The target shares leave nothing for the sources that they do not name")
+    share = F.col("source_tokens") / F.lit(max(others, 1)) * left
+    for source in named:
+        share = F.when(F.col("source") == source, F.lit(float(targets[source]))).otherwise(share)
+    credit = (F.col("earlier") + F.col("before") + F.col("length")) / share
+    paces = [(size, float(targets[source])) for source, size in named.items()] + [(others, left)]
+    return reduce(add, [F.least(F.lit(float(size)), credit * pace) for size, pace in paces])
+
+
+def pack(docs: DataFrame, end_id: int, tokenizer: str | None = None,
+         targets: dict[str, float] | None = None) -> DataFrame:
     """Pieces of packed sequences: ``doc_id``, ``start`` (the document's ids before the
     piece), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (place in the
     sequence), ``source`` and ``ids`` (little-endian unsigned 32-bit integers).
@@ -77,6 +99,12 @@ def pack(docs: DataFrame, end_id: int, tokenizer: str | None = None) -> DataFram
     ``end_id``; NULL and empty texts have that id alone. NULL sources form one queue.
     Repeated rows are packed as often as they stand there. An empty table gives no
     pieces.
+
+    ``targets`` gives sources their share of each window, such as ``{"wiki": 0.4}``. The
+    sources it does not name divide the rest by their number of ids; without it, all do.
+    Every id is packed once, so a source with too few ids for its share runs dry and
+    leaves the later windows to the others. Raises ValueError for shares that are not above
+    0, sum to more than 1, or leave nothing for other sources.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "packing")
@@ -91,10 +119,8 @@ def pack(docs: DataFrame, end_id: int, tokenizer: str | None = None) -> DataFram
     total = queues.where("earlier = 0").agg(F.sum("source_tokens")).first()[0] or 0
     rounds = max(1, -(-total // WINDOW))
     stretch = max(1, rounds // min(STRETCHES, max(1, total // STRETCH_TOKENS)))
-    # Credit grows by source_tokens / rounds a round.
-    covered = (F.col("earlier") + F.col("before") + F.col("length")) / F.col("source_tokens") * rounds
     served = (runs.join(queues, ["source", "part"])
-              .withColumn("round", F.ceil(covered)).withColumn("stretch", F.expr(f"round div {stretch}"))
+              .withColumn("round", F.ceil(_served(queues, total, targets or {}) / WINDOW)).withColumn("stretch", F.expr(f"round div {stretch}"))
               .withColumn("place", F.col("earlier") + F.col("before")))
     (served.groupBy("stretch").agg(F.sum("length").alias("n"))
      .select("stretch", (F.sum("n").over(Window.orderBy("stretch")) - F.col("n")).alias("first"))
