@@ -2,9 +2,9 @@
 
 Only hashes of lines are shuffled. They are range-partitioned by (line,
 document), so a line that very many documents share spreads over many
-partitions, and within a partition they are sorted by line, document and
-position. Each partition then decides its lines in one pass. The lines at its
-two ends may go on in its neighbours: those wait for the counts of all
+partitions, and within a partition they are sorted by line and document, the
+largest first. Each partition then decides its lines as they stream by. The lines
+at its two ends may go on in its neighbours: those wait for the counts of all
 partitions, at most two short rows from each.
 """
 
@@ -50,27 +50,60 @@ def _long_lines(batch: pa.RecordBatch, least: int) -> pa.RecordBatch:
         pa.array(breaks[offsets[row + 1]] - breaks[offsets[row]] + 1)], _COLUMNS)
 
 
+def _marked(batch: pa.RecordBatch, waits: np.ndarray, docs: int = 0) -> pa.RecordBatch:
+    return pa.record_batch([*batch.columns, pa.array(waits), pa.array(np.full(len(batch), docs))],
+                           [*_COLUMNS, "waits", "docs"])
+
+
 def _decide(batches: Iterator[pa.RecordBatch], least_docs: int) -> Iterator[pa.RecordBatch]:
-    """Rows to drop, and the rows of the first and last line, which wait: ``docs`` and
-    ``keeper`` then say how many documents hold the line here and the largest one."""
-    held = [batch for batch in batches if len(batch)]
-    if not held:
-        return
-    table = pa.Table.from_batches(held)
-    line, line2, doc = (table.column(c).to_numpy() for c in _COLUMNS[:3])
-    new_line = np.concatenate([[True], (line[1:] != line[:-1]) | (line2[1:] != line2[:-1])])
-    new_doc = new_line | np.concatenate([[True], doc[1:] != doc[:-1]])
-    edge = np.flatnonzero(new_line)
-    group = np.cumsum(new_line) - 1
-    docs = np.add.reduceat(new_doc.astype(np.int64), edge)[group]
-    keeper = doc[np.append(edge[1:], len(doc)) - 1][group]
-    waits = (group == 0) | (group == group[-1])
-    rows = np.flatnonzero(waits | ((docs >= least_docs) & (doc != keeper)))
-    for start in range(0, len(rows), 10_000):
-        part = rows[start:start + 10_000]
-        found = table.take(pa.array(part)).combine_chunks().to_batches()[0]
-        yield pa.record_batch([*found.columns, pa.array(waits[part]), pa.array(docs[part]),
-                               pa.array(keeper[part])], [*_COLUMNS, "waits", "docs", "keeper"])
+    """Rows to drop, from rows sorted by line and falling ``doc_id``: the first document of
+    a line keeps it, the others lose it if at least ``least_docs`` hold it. Only rows of a
+    line that goes on in the next batch are held, and only until that many documents came.
+
+    The rows of the partition's first line ``wait``, as do those still held at its end. For
+    each of these two lines its first row comes again, with the documents here (``docs``).
+    """
+    lines, docs, last_doc, opening_docs = 0, 0, None, 0
+    opening = current = None
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        line, line2, doc = (batch.column(c).to_numpy() for c in _COLUMNS[:3])
+        fresh = current is None or (line[0], line2[0]) != tuple(current.column(c)[0].as_py() for c in _COLUMNS[:2])
+        new_line = np.concatenate([[fresh], (line[1:] != line[:-1]) | (line2[1:] != line2[:-1])])
+        new_doc = new_line | np.concatenate([[doc[0] != last_doc], doc[1:] != doc[:-1]])
+        number, seen = lines + np.cumsum(new_line), np.cumsum(new_doc)
+        edge = np.union1d(0, np.flatnonzero(new_line))
+        before = seen[edge] - 1
+        if not fresh:
+            before[0] = -docs
+        total = seen[np.append(edge[1:], len(doc)) - 1] - before
+        size = np.diff(np.append(edge, len(doc)))
+        later, enough = seen - np.repeat(before, size) > 1, np.repeat(total >= least_docs, size)
+
+        if fresh or len(edge) > 1 and total[0] < least_docs:
+            held = []
+        elif total[0] >= least_docs:
+            yield from (_marked(part, np.full(len(part), False)) for part in held)
+            held = []
+        first = number == 1
+        rows = np.flatnonzero(first | (later & enough))
+        yield _marked(batch.take(pa.array(rows)), first[rows])
+        open_rows = np.flatnonzero((number == number[-1]) & ~first & later & ~enough)
+        if len(open_rows):
+            held.append(batch.take(pa.array(open_rows)))
+
+        if new_line[edge[-1]]:
+            current = batch.slice(int(edge[-1]), 1)
+        opening = opening or batch.slice(0, 1)
+        opening_docs += int(new_doc[first].sum())
+        lines, docs, last_doc = int(number[-1]), int(total[-1]), doc[-1]
+    if opening:
+        yield _marked(opening, np.array([True]), opening_docs)
+    if lines > 1:
+        yield from (_marked(part, np.full(len(part), True)) for part in held)
+        yield _marked(current, np.array([True]), docs)
 
 
 def _lines_of(docs: DataFrame, least_length: int) -> DataFrame:
@@ -94,23 +127,22 @@ def keep_bitmaps(docs: DataFrame, least_length: int = 20, least_docs: int = 3) -
     repeat an id are one document, told apart by ``text_key``, the text's hash.
     """
     spark = docs.sparkSession
-    order = ["line", "line2", "doc_id"]
+    order = ["line", "line2", F.desc("doc_id")]
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _decide(batches, least_docs)
 
     folder = new_run_dir(spark, "lines")
     (_lines_of(docs, least_length).repartitionByRange(*order)
-     .sortWithinPartitions(*order, "position")
-     .mapInArrow(decide, f"{_DDL}, waits boolean, docs long, keeper long")
+     .sortWithinPartitions(*order)
+     .mapInArrow(decide, f"{_DDL}, waits boolean, docs long")
      .write.parquet(f"{folder}/decided"))
     decided = spark.read.parquet(f"{folder}/decided")
-    waiting = decided.where("waits")
-    # Rows of one partition agree on (docs, keeper); different partitions have different keepers.
-    whole = (waiting.groupBy("line", "line2", "keeper").agg(F.first("docs").alias("docs"))
-             .groupBy("line", "line2").agg(F.max("keeper").alias("last"), F.sum("docs").alias("all")))
+    # At most two lines of each partition wait, so their counts can be broadcast.
+    whole = (decided.where("docs > 0").groupBy("line", "line2")
+             .agg(F.max("doc_id").alias("last"), F.sum("docs").alias("all")))
     dropped = decided.where("NOT waits").select(*_COLUMNS).union(
-        waiting.join(whole, ["line", "line2"])
+        decided.where("waits AND docs = 0").join(F.broadcast(whole), ["line", "line2"])
         .where((F.col("all") >= least_docs) & (F.col("doc_id") != F.col("last"))).select(*_COLUMNS))
     lost = (dropped.groupBy("doc_id", "text_key")
             .agg(F.first("n_lines").alias("n_lines"), F.collect_set("position").alias("positions")))
