@@ -19,11 +19,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn: Colum
                     limit: int = SAMPLE) -> DataFrame:
     """``(text, label)`` of documents with a 0/1 label where ``learn`` holds: all of them,
     or an even share of about ``limit`` picked by a hash of their id. Of repeated
-    labels, the largest counts."""
+    labels, the largest counts. The ids picked are few at any size, so they go to the
+    texts, which are not shuffled."""
     known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
              .where(learn & F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.max("label").alias("label")))
     share = min(1.0, limit / max(1, known.count()))
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-            .join(picked, "doc_id").select("text", "label"))
+            .join(F.broadcast(picked), "doc_id").select("text", "label"))
