@@ -110,6 +110,19 @@ def test_cycles_resume_without_loading_twice(spark, store, tmp_path, monkeypatch
     assert len(calls) == 4 and run_log.read().count() == 12
 
 
+def test_cycles_take_all_pages_apart_once(spark, store, tmp_path, monkeypatch):
+    bronze, silver, gold = store
+    landed = pages(spark, (1, "Acme", 1, [result("1", "Data Engineer")]),
+                   (2, "Acme", 1, [result("1", "Data Engineer"), result("2", "Developer")]),
+                   (3, "Acme", 1, [result("2", "Developer"), result("3", "Cloud Engineer")]))
+    extracting, calls = upkeep.extract_postings, []
+    monkeypatch.setattr(upkeep, "extract_postings", lambda *args: calls.append(args) or extracting(*args))
+    log = ParquetTable(spark, str(tmp_path / "log"), upkeep.RUN_LOG)
+    rows = upkeep.run_cycles(landed, watch(spark, "Acme"), bronze, silver, gold, log).orderBy("run_id").collect()
+    assert [(r["loaded"], r["skipped_known"], r["silver_added"]) for r in rows] == [(1, 0, 1), (1, 1, 1), (1, 1, 1)]
+    assert len(calls) == 1
+
+
 def test_onboarding_adds_only_new_employers(spark, store, tmp_path):
     bronze, silver, gold = store
     watchlist = ParquetTable(spark, str(tmp_path / "watch"), schemas.WATCHLIST)
