@@ -34,11 +34,20 @@ def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, int]
     symbol. Rule k stands for symbol ``base + k``. Rounds go on until no pair occurs
     ``LEAST_USES`` times; pairs with ``end_id`` are left as they are."""
     base = first = int(ids.max(initial=0)) + 1
-    symbols, rules = ids, [np.zeros((0, 2), np.uint32)]
+    symbols, rules = ids.astype(np.uint32), [np.zeros((0, 2), np.uint32)]
+    # Where a pair may still be frequent: old pairs only lose uses, so a rare one stays rare.
+    live = np.ones(len(symbols), dtype=bool)
     while len(symbols) > 1:
         half, pair = (16, np.uint32) if first <= 1 << 16 else (32, np.uint64)
-        symbols = symbols.astype(pair)
-        pairs = (symbols[:-1] << pair(half)) | symbols[1:]
+        where = np.flatnonzero(live[:-1])
+        pairs = (symbols[where].astype(pair) << pair(half)) | symbols[where + 1]
+        slot = _slot(pairs).astype(np.intp)
+        # A pair is used at most as often as its slot.
+        often = (np.bincount(slot, minlength=1 << _SLOTS) >= LEAST_USES)[slot]
+        live[where[~often]] = False
+        where, pairs, slot = where[often], pairs[often], slot[often]
+        if not len(pairs):
+            break
         ordered = np.sort(pairs)
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
         found, uses = ordered[edges[:-1]], np.diff(edges)
@@ -52,18 +61,19 @@ def compress(ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, int]
         if not len(best):
             break
         slots[_slot(best)] = np.arange(len(best))
-        rule = slots[_slot(pairs)]
-        at = np.flatnonzero(rule >= 0)
-        at = at[best[rule[at]] == pairs[at]]
+        rule = slots[slot]
+        hit = np.flatnonzero(rule >= 0)
+        hit = hit[best[rule[hit]] == pairs[hit]]
         # Of neighbouring places that share a symbol, every other one is replaced.
-        fresh = np.concatenate([[True], np.diff(at) > 1])
+        fresh = np.concatenate([[True], np.diff(where[hit]) > 1])
         run = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
-        at = at[(np.arange(len(at)) - run) % 2 == 0]
-        symbols = symbols.astype(np.uint32)
-        symbols[at] = rule[at] + first
+        hit = hit[(np.arange(len(hit)) - run) % 2 == 0]
+        at = where[hit]
+        symbols[at] = rule[hit] + first
+        live[at] = live[at - 1] = True
         stays = np.ones(len(symbols), dtype=bool)
         stays[at + 1] = False
-        symbols = symbols[stays]
+        symbols, live = symbols[stays], live[stays]
         rules.append(np.stack([best >> pair(half), best & mask], axis=1).astype(np.uint32))
         first += len(best)
     width = np.uint16 if first <= 1 << 16 else np.uint32
