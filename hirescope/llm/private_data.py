@@ -6,9 +6,10 @@ generators propose spans: any long code of letters and digits, any group of
 digits. Boosted trees score a candidate by its format and the text before it,
 and a threshold calibrated for precision selects those to add.
 
-The trees learn from candidates in a bounded sample of texts, labelled by rules of
-high precision: known key formats, values after words such as "password", and
-checked numbers. They carry these over to candidates that no rule names.
+The trees learn from the candidates of all texts, labelled by rules of high precision:
+known key formats, values after words such as "password", and checked numbers. They
+carry these over to candidates that no rule names. Candidates with equal features are
+counted together, so far fewer rows than candidates are fitted.
 Fitted trees become one SQL expression, so scoring never leaves the text's row.
 """
 
@@ -23,8 +24,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Expected number of texts whose candidates the trees are fitted on, at most.
-SAMPLE = 20_000
 PRECISION = 0.95
 TREES, DEPTH = 8, 3
 
@@ -140,10 +139,13 @@ class SpanModel:
 
     def score(self, candidate: Column) -> Column:
         """The boosted trees' probability that a candidate is private."""
+        return self.score_features(F.struct(*[f(candidate).cast("double").alias(name) for name, f in FEATURES.items()]))
+
+    def score_features(self, features: Column) -> Column:
+        """The same from a struct of ``FEATURES``."""
         if not self.trees:
             return F.lit(0.0)
-        values = F.struct(*[f(candidate).cast("double").alias(name) for name, f in FEATURES.items()])
-        return _with(values, lambda v: 1 / (1 + F.exp(-2 * sum(w * _tree(tree, v) for w, tree in self.trees))))
+        return _with(features, lambda v: 1 / (1 + F.exp(-2 * sum(w * _tree(tree, v) for w, tree in self.trees))))
 
 
 def _tree(text: str, values: Column) -> Column:
@@ -163,26 +165,25 @@ def _tree(text: str, values: Column) -> Column:
 
 
 def learn_spans(docs: DataFrame) -> SpanModel:
-    """Fits the trees on candidates and checked numbers of a sample of ``docs``, and picks
-    the lowest score at which ``PRECISION`` of a held-out half is right. Without both
-    kinds of examples, nothing is added to the checked spans."""
-    share = min(1.0, SAMPLE / max(1, docs.count()))
-    place = F.shiftrightunsigned(F.xxhash64("text"), 11) / float(1 << 53)
-    sample = docs.where(place < share).select("text")
+    """Fits the trees on the candidates and checked numbers of all ``docs``, and picks the
+    lowest score at which ``PRECISION`` of a held-out half is right. Without both kinds of
+    examples, nothing is added to the checked spans."""
     known = F.col("c.before").rlike(_CUE) | F.col("c.value").rlike("^AKIA[0-9A-Z]{16}$") | (F.col("c.rank") < len(PATTERNS))
-    examples = (with_spans(sample)
+    examples = (with_spans(docs.select("text"))
                 .select(F.explode(F.concat(F.filter("base", lambda b: b["kind"].isin("card", "phone")), "candidates")).alias("c"))
-                .select("c", known.cast("double").alias("label"), (F.pmod(F.xxhash64("c.value"), F.lit(2)) == 0).alias("held"),
+                .select(known.cast("double").alias("label"), (F.pmod(F.xxhash64("c.value"), F.lit(2)) == 0).alias("held"),
                         *[f(F.col("c")).cast("double").alias(name) for name, f in FEATURES.items()])
-                .repartition(4).checkpoint())
+                .groupBy("label", "held", *FEATURES).agg(F.count(F.lit(1)).cast("double").alias("uses"))
+                .checkpoint())
     counts = {(r["held"], r["label"]) for r in examples.groupBy("held", "label").count().collect()}
     if len(counts) < 4:
         return SpanModel((), 1.0)
     ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples.where("NOT held"))
-    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=32, seed=7).fit(ready.select("features", "label"))
+    fitted = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, maxBins=32, seed=7, weightCol="uses").fit(ready.select("features", "label", "uses"))
     model = SpanModel(tuple((w, t.toDebugString) for w, t in zip(fitted.treeWeights, fitted.trees)), 1.0)
-    curve = (examples.where("held").select("label", F.floor(100 * model.score(F.col("c"))).alias("score"))
-             .groupBy("score").agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all"))
+    score = model.score_features(F.struct(*FEATURES))
+    curve = (examples.where("held").select("label", "uses", F.floor(100 * score).alias("score"))
+             .groupBy("score").agg(F.sum(F.col("label") * F.col("uses")).alias("right"), F.sum("uses").alias("all"))
              .orderBy(F.desc("score")).collect())
     right = every = 0
     threshold = 1.01
