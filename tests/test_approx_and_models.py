@@ -9,6 +9,7 @@ from hirescope.plans import bronze_reports, models, silver_reports
 from hirescope.plans.pipeline import silver_view
 from hirescope.plans.reviews import latest_label
 from hirescope.sources.inputs import read_input
+from tests.test_plans import plan_of
 
 
 @pytest.fixture(scope="module")
@@ -120,3 +121,11 @@ def test_forecast_and_title_families_run(spark, folder):
     tf = models.title_clusters(spark, folder)
     assert tf.count() == silver_view(spark, folder).where(
         F.col("capability_domain") == "other").select("title_clean").distinct().count()
+
+
+def test_title_families_read_no_long_texts(spark, folder, monkeypatch):
+    seen = []
+    monkeypatch.setattr(models, "title_families", seen.append)
+    models.title_clusters(spark, folder)
+    read = plan_of(seen[0]).split("ReadSchema")[1]
+    assert "job_title" in read and "description" not in read and "redirect_url" not in read
