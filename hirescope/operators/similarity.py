@@ -5,14 +5,14 @@ text are signed once. Each distinct set gets ``bands * rows`` MinHash values:
 its elements are exploded, hashed with native seeded hashes and reduced by a
 ``min`` aggregate. Sets
 sharing a whole band become candidates, and every candidate's Jaccard
-similarity is then computed exactly from the two shingle sets, so no pair is
-reported on an estimate. With 15 bands of 4 rows a pair of similarity 0.7
+similarity is then computed from the two whole shingle sets, so no pair is
+reported on an estimate. Shingles are kept as 64-bit hashes, a third of their text. With 15 bands of 4 rows a pair of similarity 0.7
 becomes a candidate with probability about 0.984.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Sets of one bucket that a task compares with the whole bucket.
@@ -36,25 +36,25 @@ def shingles(text: Column) -> Column:
     return F.coalesce(F.array_sort(F.array_distinct(grams)), F.array().cast("array<string>"))
 
 
-def minhash_signatures(sets: DataFrame, id_col: str, set_col: str, count: int) -> DataFrame:
+def minhash_signatures(sets: DataFrame, id_cols: list[str], set_col: str, count: int) -> DataFrame:
     """MinHash signatures as an aggregate: one row per set element carrying
     ``count`` seeded hashes (plain generated code), then per-set minimums.
 
-    Partial aggregation keeps the shuffle at one row per set and task.
+    Partial aggregation keeps the shuffle at one row per set and task. Sets that lie
+    grouped by some of ``id_cols`` already are not shuffled at all.
     """
-    elements = sets.select(id_col, F.explode(set_col).alias("_e"))
-    hashed = elements.select(id_col, *[F.xxhash64(F.lit(i), F.col("_e")).alias(f"_h{i}")
-                                       for i in range(count)])
-    mins = hashed.groupBy(id_col).agg(*[F.min(f"_h{i}").alias(f"_h{i}") for i in range(count)])
-    return mins.select(id_col, F.array(*[F.col(f"_h{i}") for i in range(count)]).alias("sig"))
+    elements = sets.select(*id_cols, F.explode(set_col).alias("_e"))
+    hashed = elements.select(*id_cols, *[F.xxhash64(F.lit(i), F.col("_e")).alias(f"_h{i}")
+                                         for i in range(count)])
+    mins = hashed.groupBy(*id_cols).agg(*[F.min(f"_h{i}").alias(f"_h{i}") for i in range(count)])
+    return mins.select(*id_cols, F.array(*[F.col(f"_h{i}") for i in range(count)]).alias("sig"))
 
 
 def _bucket_pairs(keys: DataFrame) -> DataFrame:
     """Distinct pairs ``set_a < set_b`` of sets that share a bucket of some band. A large
     bucket is dealt into parts: each part of its sets meets all of them in its own task."""
     parts = F.ceil(F.col("n") / BUCKET_PART).cast("int")
-    shared = keys.join(keys.groupBy("band", "bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1"),
-                       ["band", "bucket"])
+    shared = keys.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("band", "bucket"))).where("n > 1")
     a = shared.select("band", "bucket", F.pmod(F.xxhash64("set_id"), parts).cast("int").alias("part"),
                       F.col("set_id").alias("set_a"))
     b = shared.select("band", "bucket", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
@@ -68,7 +68,7 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str,
     """Pairs ``id_a < id_b`` of documents whose shingle Jaccard similarity is at
     least ``threshold``, with that exact similarity."""
     sh = (docs.where(F.col(id_col).isNotNull())
-          .select(F.col(id_col).alias("doc"), shingles(F.col(text_col)).alias("sh"))
+          .select(F.col(id_col).alias("doc"), F.transform(shingles(F.col(text_col)), lambda g: F.xxhash64(g)).alias("sh"))
           .where(F.size("sh") > 0)
           .withColumn("h1", F.xxhash64("sh")).withColumn("h2", F.hash("sh")))
     # Shingle sets feed several branches below; a checkpoint in the shared
@@ -78,7 +78,7 @@ def near_duplicate_pairs(docs: DataFrame, id_col: str, text_col: str,
                                       F.count(F.lit(1)).alias("copies"))
     members = sh.select("doc", "h1", "h2").join(sets.select("h1", "h2", "set_id"),
                                                 ["h1", "h2"])
-    signatures = minhash_signatures(sets, "set_id", "sh", bands * rows)
+    signatures = minhash_signatures(sets, ["h1", "h2", "set_id"], "sh", bands * rows)
     band_keys = signatures.select("set_id", F.posexplode(F.transform(
         F.sequence(F.lit(0), F.lit(bands - 1)),
         lambda b: F.xxhash64(b, F.slice("sig", b * rows + 1, rows)))).alias("band", "bucket"))

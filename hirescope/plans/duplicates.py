@@ -18,5 +18,5 @@ def repost_clusters(spark: SparkSession, data_dir: str, gap_days: int = 60) -> D
 def near_duplicate_descriptions(spark: SparkSession, data_dir: str,
                                 threshold: float = 0.7) -> DataFrame:
     """Pairs of different postings whose descriptions share most word trigrams."""
-    silver = silver_view(spark, data_dir).select("job_id", "description")
+    silver = silver_view(spark, data_dir, "job_id", "description")
     return near_duplicate_pairs(silver, "job_id", "description", threshold)

@@ -1,11 +1,14 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from hirescope.operators.reposts import repost_chains
-from hirescope.operators.similarity import near_duplicate_pairs
+from hirescope.operators.similarity import minhash_signatures, near_duplicate_pairs
 from hirescope.plans import duplicates
 from hirescope.plans import reference_sql as ref
 from tests.oracle import assert_same, duck
+from tests.test_plans import plan_of
 
 
 def test_repost_clusters_match_reference(spark):
@@ -90,3 +93,10 @@ def test_repost_ordering_runs_on_bucket_aggregates(spark):
     assert re.search(shape, out.getvalue())
     got = {r["job_id"]: r["cluster_size"] for r in repost_chains(df).collect()}
     assert set(got.values()) == {50}
+
+
+def test_signatures_of_grouped_sets_are_not_shuffled(spark):
+    sets = (spark.createDataFrame([("1", 5, ["a", "b"]), ("2", 6, ["b"])], "doc string, h long, sh array<string>")
+            .groupBy("h").agg(F.min("doc").alias("set_id"), F.first("sh").alias("sh")))
+    plan = plan_of(minhash_signatures(sets, ["h", "set_id"], "sh", 4)).split("Physical Plan")[1]
+    assert plan.count("Exchange hashpartitioning") == 1
