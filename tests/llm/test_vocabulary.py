@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from hirescope.llm import languages, phrases, spellings
+from hirescope.llm import languages, phrases, spellings, tokens
 from hirescope.llm.tokens import encoder, tokenizer_json
 from hirescope.llm.wordspans import span_hashes
 
@@ -142,3 +142,34 @@ def test_words_of_two_letters_in_a_chosen_order_differ():
     both, offsets = whole.encode(pa.array([one.decode(), two.decode()]), 2)
     assert both[:offsets[1]].tolist() == whole.encode(pa.array([one.decode()]), 2)[0].tolist()
     assert both[offsets[1]:].tolist() == [*whole.tokenizer.encode(two.decode(), add_special_tokens=False).ids, 2]
+
+
+def test_accented_words_are_encoded_without_the_whole_tokenizer(monkeypatch):
+    fresh, asked = tokens.Encoder(tokenizer_json()), []
+    whole = fresh._whole
+    monkeypatch.setattr(fresh, "_whole", lambda texts: asked.extend(texts) or whole(texts))
+    fresh.encode(pa.array(["Garçon, où?", "(Été) GARÇON où&&&"]), 2)
+    assert sorted(asked) == ["&&&", "(", ")", ",", "?"]
+
+
+@pytest.mark.parametrize("remembered", [0, 2000, 1 << 20])
+def test_ids_of_odd_letters_equal_whole_texts(monkeypatch, remembered):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", remembered)
+    letters = [chr(c) for c in (*range(0xA1, 0x180), 0x301, 0x338, 0x3A3, 0x3C3, 0x65E5)] + list("aeZ0'&,<(") * 12
+    random = np.random.default_rng(3)
+    texts = ["".join(random.choice(letters + [" "] * 60, 200)) for _ in range(60)]
+    texts[7] = "a" * 5000 + "1 " + "é" * 5000 + "_1"
+    fresh = tokens.Encoder(tokenizer_json())
+    for some in (texts[:20], texts[20:], texts):
+        ids, offsets = fresh.encode(pa.array(some), 2)
+        for k, text in enumerate(some):
+            expected = fresh.tokenizer.encode(text, add_special_tokens=False).ids
+            assert ids[offsets[k]:offsets[k + 1]].tolist() == [*expected, 2]
+
+
+def test_remembered_pieces_with_equal_hashes_are_told_apart():
+    known = tokens.Remembered()
+    known.add(np.array([5, 9], np.uint64), [b"one", b"two"], [[1], [2, 3]])
+    data, starts, sizes = np.frombuffer(b"onetwosix", np.uint8), np.array([0, 6, 3]), np.full(3, 3)
+    entry = known.find(np.array([5, 5, 9], np.uint64), data, starts, sizes)
+    assert entry[1] == -1 and known.ids_of(entry[[2, 0]])[0].tolist() == [2, 3, 1]
