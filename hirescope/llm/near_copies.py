@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirescope.llm.graph import connected_components, local_roots, sorted_groups, tiles
+from hirescope.llm.sieve import sift
 from hirescope.llm.wordspans import (NON_SPACE, mix, shingle_hashes, slices, span_hashes, spans,
                                      text_bytes)
 from hirescope.workspace import new_run_dir
@@ -141,10 +142,12 @@ def _forest(ids: np.ndarray, linked: np.ndarray) -> pa.RecordBatch:
 
 def _confirmed(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """``(a, b)``: spanning forests of the links that full shingle sets confirm
-    within each family of ``members(set_id, doc_id, text_key, family, size)``."""
+    within each family of ``members(set_id, doc_id, text_key, family, size)``. Only texts
+    that may be members are shuffled."""
     keys = ["family", "low", "high"]
-    texts = (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
-             .join(members, ["doc_id", "text_key"]))
+    key = F.xxhash64("doc_id", "text_key")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
+    texts = sift(texts, key, members.select(key.alias("key")))[1].join(members, ["doc_id", "text_key"])
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -219,10 +222,11 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     # Large sets count for several, so that a tile is bounded in shingles too.
     sizes = families.groupBy("component").agg(F.greatest(
         F.count(F.lit(1)), F.ceil(F.sum("n_shingles") / USUAL)).alias("size"))
-    members = (families.join(sizes, "component")
-               .select(F.col("node").alias("set_id"), F.col("component").alias("family"), "size",
-                       "doc_id", "text_key"))
-    links = _confirmed(docs, members, words, percent)
+    (families.join(sizes, "component")
+     .select(F.col("node").alias("set_id"), F.col("component").alias("family"), "size",
+             "doc_id", "text_key")
+     .write.parquet(f"{folder}/members"))
+    links = _confirmed(docs, spark.read.parquet(f"{folder}/members"), words, percent)
     first = sets.select("set_id", "first_doc")
     between = (links.join(first.toDF("a", "doc_a"), "a").join(first.toDF("b", "doc_b"), "b")
                .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")))

@@ -195,9 +195,11 @@ def missing_holders(before: DataFrame, docs: DataFrame, kept: DataFrame, least_l
                     least_docs: int = 3) -> DataFrame:
     """``(doc_id, text_key)`` of the texts to keep besides ``kept(doc_id, text_key)``, so that no
     repeated line is lost: for each line that at least ``least_docs`` documents of ``before``
-    hold and none of the kept texts in ``docs``, the text of the largest ``doc_id`` that holds it."""
+    hold and none of the kept texts in ``docs``, the text of the largest ``doc_id`` that holds it.
+    Documents of ``before`` that ``docs`` no longer has do not count."""
     line, text = ["line", "line2"], ["doc_id", "text_key"]
-    repeated = (_lines_of(before, least_length).select(*line, "doc_id").distinct()
+    repeated = (_lines_of(before, least_length).select(*line, "doc_id")
+                .join(docs.select(F.col("doc_id").cast("long")), "doc_id", "left_semi").distinct()
                 .groupBy(*line).count().where(F.col("count") >= least_docs).select(*line))
     held = (_lines_of(docs, least_length).select(*line, *text).distinct().join(repeated, line)
             .join(kept.select(*text, F.lit(True).alias("stays")), text, "left"))

@@ -1,5 +1,8 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
+import random
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -35,3 +38,21 @@ def test_different_texts_with_one_id_stay(stages):
     found = stages([(5, copied), (5, other), (5, other), (9, copied), (None, copied), (11, None), (12, None)])
     assert sorted(found, key=str) == sorted(
         [(5, other), (9, copied), (None, copied), (11, None), (12, None)], key=str)
+
+
+def shuffle_files(spark):
+    """Size of every shuffle file of a local session."""
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    return {f: f.stat().st_size for d in blocks.localDirs() for f in Path(d.getPath()).glob("*/shuffle_*.data")}
+
+
+def test_texts_without_near_copies_are_not_shuffled(spark, stages):
+    draw = random.Random(3)
+    # Random words made up for this test, which hardly compress.
+    texts = [" ".join(f"{draw.getrandbits(64):x}" for _ in range(1500)) for _ in range(200)]
+    before = shuffle_files(spark)
+    found = stages([*enumerate(texts), (300, f"{texts[7]} end"), (301, texts[8]), (9, texts[9])])
+    kept = {k: text for k, text in enumerate(texts) if k not in (7, 8)} | {300: f"{texts[7]} end", 301: texts[8]}
+    assert sorted(found) == sorted(kept.items())
+    written = sum(size for file, size in shuffle_files(spark).items() if file not in before)
+    assert 0 < written < 0.9 * sum(map(len, texts))
